@@ -79,7 +79,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
 
 
 def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: str,
-                            name: str = "position") -> DataFrame:
+                            name: str = "position", group_cols: Sequence[str] = ()) -> DataFrame:
     """Add the 0-based position of each row in file order.
 
     ``split_cols`` identify an input split in file order (file path, then
@@ -87,11 +87,15 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
     split (Parquet's row index, or ``monotonically_increasing_id`` taken at
     the scan). The offsets come from a table with one row per split, so the
     data is neither sorted nor shuffled; only that small table is ordered.
+    With ``group_cols`` (a prefix of ``split_cols``, such as the file) the
+    positions restart at 0 in each group.
     """
     keys = [f"_k{i}" for i in range(len(split_cols))]
     stats = df.groupBy(*[col(c).alias(k) for c, k in zip(split_cols, keys)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(seq_col).alias("_first"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    groups = keys[:len(group_cols)]
+    before = Window.partitionBy(*groups).orderBy(*keys).rowsBetween(
+        Window.unboundedPreceding, -1)
     stats = stats.select(*keys, "_first",
                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     stats = checked_broadcast(stats)

@@ -26,7 +26,7 @@ from relfeat.operators.columns import split_label, text_columns
 from relfeat.operators.encode import apply_codes, category_dictionary, one_hot
 from relfeat.operators.joins import chain_left_joins, left_join
 from relfeat.operators.rollup import rollup
-from relfeat.sources.tables import FILE_ORDER, without_order
+from relfeat.sources.tables import FILE_ORDER
 
 APPLICATION_TRAIN = "application_train"
 APPLICATION_TEST = "application_test"
@@ -145,13 +145,14 @@ def coded_applications(applications: DataFrame, dictionary: DataFrame | None = N
     texts = text_columns(applications, exclude=order_by)
     if dictionary is None:
         dictionary = category_dictionary(applications, texts, order_by)
-    coded = apply_codes(without_order(applications), texts, dictionary)
+    body = applications.drop(*[c for c in order_by if c in applications.columns])
+    coded = apply_codes(body, texts, dictionary)
     return coded, dictionary
 
 
 def feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None = None,
-                   applications: str = APPLICATION_TRAIN, vocabularies=None
-                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   applications: str = APPLICATION_TRAIN, vocabularies=None,
+                   order_by=FILE_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(features, labels, dictionary) with one feature row per application.
 
     The label is split off by key, text columns are coded, and the five
@@ -161,10 +162,9 @@ def feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None
     apps = tables[applications]
     if LABEL in apps.columns:
         features, labels = split_label(apps, CURR, LABEL)
-        labels = without_order(labels)
     else:
         features, labels = apps, None
-    coded, dictionary = coded_applications(features, dictionary)
+    coded, dictionary = coded_applications(features, dictionary, order_by)
     matrix = chain_left_joins(coded, history_rollups(tables, vocabularies), CURR)
     return matrix, labels, dictionary
 
