@@ -179,7 +179,7 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     return out
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
+def ingest_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                encoding: str = "UTF-8", tokens: Sequence[str] = NULL_TOKENS
                ) -> tuple[DataFrame, DataFrame]:
     """(valid rows typed by ``schema``, invalid lines) of headed CSV files.
@@ -190,8 +190,9 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
     type. Invalid lines are returned with file_path, line_number and the raw
     line text. Blank lines are neither.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     lines = spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)) \
-        .text(path)
+        .text(paths)
     lines = lines.select(F.col("value").alias("_line"),
                          F.col("_metadata.file_path").alias(FILE),
                          F.col("_metadata.file_block_start").alias(BLOCK),
