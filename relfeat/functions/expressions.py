@@ -79,3 +79,33 @@ def round_half_precision(c: Column) -> Column:
 
 def schema_names(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields]
+
+
+# SQL-text forms of the expressions above. Wide projections and aggregates
+# (hundreds of indicator columns) are built from these strings so that each
+# output column costs one call into the JVM instead of one per sub-expression.
+
+def sql_ident(name: str) -> str:
+    return quote(name)
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_missing_as_null(name: str, data_type: T.DataType) -> str:
+    c = sql_ident(name)
+    if isinstance(data_type, FLOAT_TYPES):
+        return f"nanvl({c}, CAST(NULL AS {data_type.simpleString()}))"
+    if isinstance(data_type, T.BooleanType):
+        return f"CAST({c} AS INT)"
+    return c
+
+
+def sql_indicator(name: str, value: str, cast: str = "TINYINT") -> str:
+    return f"CAST(({sql_ident(name)} <=> {sql_string(value)}) AS {cast})"
+
+
+def exprs(sql: list[str]) -> list[Column]:
+    return [F.expr(s) for s in sql]

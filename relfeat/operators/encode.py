@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import col, indicator, quote
+from relfeat.functions.expressions import col, quote, sql_ident, sql_indicator, sql_string
 from relfeat.operators.ordering import checked_broadcast, number_rows
 
 # Largest vocabulary, summed over the encoded columns, that may be collected
@@ -62,6 +62,31 @@ def collect_vocabularies(df: DataFrame, columns: Sequence[str],
     return {c: sorted(v) for c, v in out.items()}
 
 
+def collect_table_vocabularies(parts: Mapping[str, tuple[DataFrame, Sequence[str]]],
+                               max_values: int = MAX_VOCABULARY
+                               ) -> dict[str, dict[str, list[str]]]:
+    """Vocabularies of several tables from one job: name -> column -> sorted values.
+
+    ``parts`` maps a name to (table, text columns). The per-table
+    vocabularies are unioned and fetched together, with one cap for all.
+    """
+    frames = [vocabulary(df, cols).select(F.lit(name).alias("_t"), "column_name", "value")
+              for name, (df, cols) in parts.items() if cols]
+    out: dict[str, dict[str, list[str]]] = {
+        name: {c: [] for c in cols} for name, (_, cols) in parts.items()}
+    if not frames:
+        return out
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    rows = union.limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise VocabularyTooLarge(f"more than {max_values} distinct values to encode")
+    for r in rows:
+        out[r["_t"]][r["column_name"]].append(r["value"])
+    return {n: {c: sorted(v) for c, v in cols.items()} for n, cols in out.items()}
+
+
 def indicator_name(prefix: str, value: str, sep: str = "_") -> str:
     return f"{prefix}{sep}{value}"
 
@@ -102,18 +127,20 @@ def one_hot(df: DataFrame, columns: Sequence[str],
     vocab = dict(vocabularies) if vocabularies else collect_vocabularies(df, columns)
     keep = [c for c in df.columns if not (drop_source and c in columns)]
     specs = one_hot_exprs({c: vocab.get(c, []) for c in columns}, prefixes, sep, keep)
-    return df.select(*[col(c) for c in keep],
-                     *[indicator(c, v).alias(n) for c, v, n in specs])
+    return df.selectExpr(*[sql_ident(c) for c in keep],
+                         *[f"{sql_indicator(c, v)} AS {sql_ident(n)}" for c, v, n in specs])
 
 
 def category_dictionary(df: DataFrame, columns: Sequence[str],
-                        order_by: Sequence[str]) -> DataFrame:
+                        order_by: Sequence[str], max_local: int = MAX_VOCABULARY) -> DataFrame:
     """(column_name, value, code): codes 0, 1, ... in order of first appearance.
 
     ``order_by`` names columns that give every row a unique position (file
     and row index). The first position of each value is found with a
-    partially aggregated group-by, and values are numbered per column by a
-    range-partitioned sort of the dictionary, never of the table.
+    partially aggregated group-by. A dictionary of at most ``max_local``
+    entries is numbered where it lands, on the driver; a larger one is
+    numbered per column by a range-partitioned sort of the dictionary, never
+    of the table.
     """
     spark = df.sparkSession
     if not columns:
@@ -129,6 +156,15 @@ def category_dictionary(df: DataFrame, columns: Sequence[str],
               .agg(F.min(F.struct(*order_fields)).alias("_first"))
               .select("column_name", "value",
                       *[F.col(f"_first.{a}").alias(a) for a in order_fields]))
+    small = firsts.limit(max_local + 1).collect()
+    if len(small) <= max_local:
+        ranked = sorted(small, key=lambda r: (r["column_name"], tuple(r[a] for a in order_fields)))
+        rows, last, code = [], None, 0
+        for r in ranked:
+            code = 0 if r["column_name"] != last else code + 1
+            last = r["column_name"]
+            rows.append((r["column_name"], r["value"], code))
+        return spark.createDataFrame(rows, "column_name string, value string, code bigint")
     numbered = number_rows(firsts, order_fields, ["column_name"], name="code")
     return numbered.select("column_name", "value", "code")
 
@@ -149,22 +185,18 @@ def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
         maps: dict[str, dict[str, int]] = {c: {} for c in columns}
         for r in small:
             maps[r["column_name"]][r["value"]] = r["code"]
-        exprs = []
+        projections = []
         for f in df.schema.fields:
-            if f.name in maps:
-                m = maps[f.name]
-                if m:
-                    lookup = F.create_map(*[x for kv in m.items()
-                                            for x in (F.lit(kv[0]), F.lit(kv[1]).cast("bigint"))])
-                    code = F.coalesce(F.try_element_at(lookup, col(f.name)),
-                                      F.lit(-1).cast("bigint"))
-                else:
-                    code = F.lit(-1).cast("bigint")
-                exprs.append(F.when(col(f.name).isNull(), F.lit(-1).cast("bigint"))
-                             .otherwise(code).alias(f.name))
+            name = sql_ident(f.name)
+            if f.name in maps and maps[f.name]:
+                pairs = ", ".join(f"{sql_string(v)}, {int(k)}L" for v, k in maps[f.name].items())
+                projections.append(
+                    f"coalesce(try_element_at(map({pairs}), {name}), -1L) AS {name}")
+            elif f.name in maps:
+                projections.append(f"-1L AS {name}")
             else:
-                exprs.append(col(f.name))
-        return df.select(*exprs)
+                projections.append(name)
+        return df.selectExpr(*projections)
     out = df
     for c in columns:
         d = checked_broadcast(entries.where(F.col("column_name") == c)
@@ -182,9 +214,9 @@ def factorize(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]
     return apply_codes(df, columns, dictionary), dictionary
 
 
-def shares_exprs(vocabularies: Mapping[str, Sequence[str]],
-                 prefixes: Mapping[str, str] | None = None,
-                 sep: str = "_") -> list[tuple[str, Column]]:
-    """(name, mean-of-indicator aggregate) pairs: each value's share of a group."""
-    return [(n, F.avg(indicator(c, v)))
+def shares_sql(vocabularies: Mapping[str, Sequence[str]],
+               prefixes: Mapping[str, str] | None = None,
+               sep: str = "_") -> list[tuple[str, str]]:
+    """(name, SQL aggregate) pairs: each value's share of a group (mean of its indicator)."""
+    return [(n, f"avg({sql_indicator(c, v, 'INT')})")
             for c, v, n in one_hot_exprs(vocabularies, prefixes, sep)]

@@ -37,18 +37,18 @@ def left_join(left: DataFrame, right: DataFrame, on: str,
     for c in left.columns:
         name = c + suffixes[0] if (c != on and c.lower() in right_lower) else c
         out_names.append(name)
-        selects.append(F.col(f"_l.{quote(c)}").alias(name))
+        selects.append(f"_l.{quote(c)} AS {quote(name)}")
     for c in right_cols:
         name = c + suffixes[1] if c.lower() in left_lower else c
         out_names.append(name)
-        selects.append(F.col(f"_r.{quote(c)}").alias(name))
+        selects.append(f"_r.{quote(c)} AS {quote(name)}")
     lowered = [n.lower() for n in out_names]
     dupes = sorted({n for n in out_names if lowered.count(n.lower()) > 1})
     if dupes:
         raise ValueError(f"duplicate column names after join: {dupes}")
     lk, rk = F.col(f"_l.{quote(on)}"), F.col(f"_r.{quote(on)}")
     cond = lk.eqNullSafe(rk) if null_safe else lk == rk
-    return left.alias("_l").join(right.alias("_r"), cond, how).select(*selects)
+    return left.alias("_l").join(right.alias("_r"), cond, how).selectExpr(*selects)
 
 
 def left_join_rollup(left: DataFrame, rollup: DataFrame, on: str) -> DataFrame:

@@ -14,8 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import col, is_numeric, is_text, missing_as_null
-from relfeat.operators.encode import collect_vocabularies, shares_exprs
+from relfeat.functions.expressions import (col, exprs, is_numeric, is_text, missing_as_null,
+                                           sql_ident, sql_missing_as_null)
+from relfeat.operators.encode import collect_vocabularies, shares_sql
 
 
 def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = None,
@@ -40,7 +41,7 @@ def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = No
             if is_text(f) and f.name != key and f.name not in drop:
                 categories.setdefault(f.name, f.name)
     dropped = set(drop) | {key} | set(categories)
-    means = [(prefix + f.name, F.avg(missing_as_null(f.name, f.dataType)))
+    means = [(prefix + f.name, f"avg({sql_missing_as_null(f.name, f.dataType)})")
              for f in df.schema.fields
              if f.name not in dropped and is_numeric(f)]
     vocab = dict(vocabularies or {})
@@ -48,13 +49,14 @@ def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = No
     if missing:
         vocab.update(collect_vocabularies(df, missing))
     shares = [(prefix + n, e) for n, e in
-              shares_exprs({c: vocab[c] for c in categories}, categories, sep)]
+              shares_sql({c: vocab[c] for c in categories}, categories, sep)]
     counts = []
     if count is not None:
         name, counted = count
-        counts = [(prefix + name, F.count(col(counted)).cast("double"))]
-    aggs = [e.alias(n) for n, e in means + shares + counts]
-    _check_unique([key] + [n for n, _ in means + shares + counts])
+        counts = [(prefix + name, f"CAST(count({sql_ident(counted)}) AS DOUBLE)")]
+    items = means + shares + counts
+    _check_unique([key] + [n for n, _ in items])
+    aggs = exprs([f"{e} AS {sql_ident(n)}" for n, e in items])
     return df.where(col(key).isNotNull()).groupBy(col(key)).agg(*aggs)
 
 
@@ -67,8 +69,8 @@ def group_count(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
 def group_mean(df: DataFrame, key: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Mean of every numeric column per key, under the input names; text is left out."""
     skip = set(exclude) | {key}
-    aggs = [F.avg(missing_as_null(f.name, f.dataType)).alias(f.name)
-            for f in df.schema.fields if f.name not in skip and is_numeric(f)]
+    aggs = exprs([f"avg({sql_missing_as_null(f.name, f.dataType)}) AS {sql_ident(f.name)}"
+                  for f in df.schema.fields if f.name not in skip and is_numeric(f)])
     return df.where(col(key).isNotNull()).groupBy(col(key)).agg(*aggs)
 
 

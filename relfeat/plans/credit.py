@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relfeat.operators.columns import split_label, text_columns
-from relfeat.operators.encode import apply_codes, category_dictionary, one_hot
+from relfeat.operators.encode import (apply_codes, category_dictionary,
+                                      collect_table_vocabularies, one_hot)
 from relfeat.operators.joins import chain_left_joins, left_join
 from relfeat.operators.rollup import rollup
 from relfeat.sources.tables import FILE_ORDER
@@ -125,12 +126,31 @@ def installments_rollup(installments: DataFrame) -> DataFrame:
                   prefix=INSTALLMENTS_PREFIX)
 
 
-def history_rollups(tables: Mapping[str, DataFrame], vocabularies=None) -> list[DataFrame]:
-    """The five per-applicant rollups, in the order the matrix joins them."""
-    return [bureau_rollup(tables[BUREAU], tables[BUREAU_BALANCE], vocabularies),
-            previous_rollup(tables[PREVIOUS], vocabularies),
-            pos_cash_rollup(tables[POS_CASH], vocabularies),
-            credit_card_rollup(tables[CREDIT_CARD], vocabularies),
+def history_vocabularies(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, list[str]]]:
+    """Every encoded column's values, per table, discovered in a single job."""
+    return collect_table_vocabularies({
+        BUREAU: (tables[BUREAU], list(BUREAU_CATEGORIES)),
+        BUREAU_BALANCE: (tables[BUREAU_BALANCE], list(BUREAU_BALANCE_CATEGORIES)),
+        PREVIOUS: (tables[PREVIOUS], [c for c in text_columns(tables[PREVIOUS]) if c != CURR]),
+        POS_CASH: (tables[POS_CASH], list(POS_CASH_CATEGORIES)),
+        CREDIT_CARD: (tables[CREDIT_CARD], list(CREDIT_CARD_CATEGORIES)),
+    })
+
+
+def history_rollups(tables: Mapping[str, DataFrame],
+                    vocabularies: Mapping[str, Mapping[str, list[str]]] | None = None
+                    ) -> list[DataFrame]:
+    """The five per-applicant rollups, in the order the matrix joins them.
+
+    ``vocabularies`` holds per-table vocabularies; when absent they are
+    discovered for all tables in one job.
+    """
+    v = vocabularies if vocabularies is not None else history_vocabularies(tables)
+    bureau_vocab = {**v[BUREAU], **v[BUREAU_BALANCE]}
+    return [bureau_rollup(tables[BUREAU], tables[BUREAU_BALANCE], bureau_vocab),
+            previous_rollup(tables[PREVIOUS], v[PREVIOUS]),
+            pos_cash_rollup(tables[POS_CASH], v[POS_CASH]),
+            credit_card_rollup(tables[CREDIT_CARD], v[CREDIT_CARD]),
             installments_rollup(tables[INSTALLMENTS])]
 
 
@@ -169,14 +189,28 @@ def feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None
     return matrix, labels, dictionary
 
 
-def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True) -> DataFrame:
+class WideJoinTooLarge(ValueError):
+    pass
+
+
+def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True,
+              max_rows: int | None = None) -> DataFrame:
     """Denormalise without aggregating: every application with all history rows.
 
     Joins applications, bureau, bureau balance, then previous applications,
     POS/cash, instalments and card months, each a left join with NULL keys
     matching each other. A right-side name already present gets the suffix
-    ``_<table>``. Its size is ``wide_join_size``; check that first.
+    ``_<table>``.
+
+    The three loan tables multiply per loan, so the result grows with the
+    product of their counts (``wide_join_size``). With ``max_rows`` that size
+    is computed first (per-key counts only) and a larger result is refused
+    before any row is produced.
     """
+    if max_rows is not None and with_previous:
+        total = wide_join_size(tables).agg(F.sum("rows").alias("n")).collect()[0]["n"] or 0
+        if total > max_rows:
+            raise WideJoinTooLarge(f"wide join would produce {total} rows (limit {max_rows})")
     steps = [(BUREAU, CURR), (BUREAU_BALANCE, BUREAU_ID)]
     if with_previous:
         steps += [(PREVIOUS, CURR), (POS_CASH, PREV), (INSTALLMENTS, PREV), (CREDIT_CARD, PREV)]

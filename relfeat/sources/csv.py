@@ -204,10 +204,13 @@ def ingest_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
     opts["columnNameOfCorruptRecord"] = "_bad"
     text = F.regexp_replace(F.col("_line"), "\r$", "")
+    # ``inline`` (a generator) keeps the parse in its own operator, so the
+    # checks below reuse its output instead of re-parsing the line per field.
     parsed = body.select(F.col(FILE).alias("file_path"), (F.col(POSITION) + 1).alias("line_number"),
-                         text.alias("line"), F.from_csv(text, text_schema, opts).alias("_r"))
-    fields = [null_tokens(F.col(f"_r.`{f.name}`"), tokens) for f in schema.fields]
-    ok = F.col("_r._bad").isNull()
+                         text.alias("line"),
+                         F.inline(F.array(F.from_csv(text, text_schema, opts))))
+    fields = [null_tokens(col(f.name), tokens) for f in schema.fields]
+    ok = F.col("_bad").isNull()
     for f, v in zip(schema.fields, fields):
         t = f.dataType.simpleString()
         ok = ok & (v.isNull() | typed_value(v, t).isNotNull())
