@@ -1,4 +1,8 @@
-"""Compare a Spark query with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables.
+
+Floating values are compared with a relative tolerance of 1e-9, because the
+two engines add in different orders; everything else must be equal.
+"""
 
 from __future__ import annotations
 
