@@ -18,13 +18,19 @@ from relfeat.functions.expressions import quote
 
 def left_join(left: DataFrame, right: DataFrame, on: str,
               suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = False,
-              how: str = "left") -> DataFrame:
+              how: str = "left", skewed_right: bool = False) -> DataFrame:
     """Keep every left row, repeated per matching right row.
 
     With ``null_safe`` a NULL key matches a NULL key, as when an unmatched
     earlier join produced a missing key. The key column comes from the left.
     Names found on both sides get ``suffixes``; a name still duplicated after
     that is an error.
+
+    ``skewed_right`` is for a right side whose keys can be hot (a child table
+    joined on its parent key). A left outer join cannot split the right side
+    of a skewed partition, so the join is run as an inner join, which
+    adaptive execution can split on both sides, plus the left rows without
+    a match, found by an anti-join against the right side's distinct keys.
     """
     for side, df in (("left", left), ("right", right)):
         if on not in df.columns:
@@ -48,7 +54,18 @@ def left_join(left: DataFrame, right: DataFrame, on: str,
         raise ValueError(f"duplicate column names after join: {dupes}")
     lk, rk = F.col(f"_l.{quote(on)}"), F.col(f"_r.{quote(on)}")
     cond = lk.eqNullSafe(rk) if null_safe else lk == rk
-    return left.alias("_l").join(right.alias("_r"), cond, how).selectExpr(*selects)
+    if not (skewed_right and how == "left"):
+        return left.alias("_l").join(right.alias("_r"), cond, how).selectExpr(*selects)
+    matched = left.alias("_l").join(right.alias("_r"), cond, "inner").selectExpr(*selects)
+    keys = right.select(F.col(quote(on)).alias("_rk")).distinct().alias("_k")
+    kcond = F.col(f"_l.{quote(on)}").eqNullSafe(F.col("_k._rk")) if null_safe else \
+        F.col(f"_l.{quote(on)}") == F.col("_k._rk")
+    types = {f.name: f.dataType.simpleString() for f in right.schema.fields}
+    unmatched = left.alias("_l").join(keys, kcond, "left_anti").selectExpr(
+        *[sel if i < len(left.columns) else
+          f"CAST(NULL AS {types[right_cols[i - len(left.columns)]]}) AS {quote(out_names[i])}"
+          for i, sel in enumerate(selects)])
+    return matched.unionByName(unmatched)
 
 
 def left_join_rollup(left: DataFrame, rollup: DataFrame, on: str) -> DataFrame:

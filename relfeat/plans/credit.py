@@ -216,7 +216,9 @@ def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True,
         steps += [(PREVIOUS, CURR), (POS_CASH, PREV), (INSTALLMENTS, PREV), (CREDIT_CARD, PREV)]
     out = tables[APPLICATION_TRAIN]
     for name, key in steps:
-        out = left_join(out, tables[name], key, suffixes=("", f"_{name}"), null_safe=True)
+        # Child tables joined on the applicant key can hold hot applicants.
+        out = left_join(out, tables[name], key, suffixes=("", f"_{name}"), null_safe=True,
+                        skewed_right=(key == CURR))
     return out
 
 
@@ -257,15 +259,15 @@ def wide_join_size(tables: Mapping[str, DataFrame]) -> DataFrame:
          .join(per_loan.alias("l"), F.col(f"p.{PREV}").eqNullSafe(F.col("l._key")), "left")
          .select(F.col(f"p.{CURR}").alias(CURR), F.coalesce(F.col("l._m"), F.lit(1)).alias("_m"))
          .groupBy(CURR).agg(F.sum("_m").alias("_p")))
-    # Applicants without earlier applications meet the loan rows whose key is NULL.
-    none_prev = per_loan.where(F.col("_key").isNull()).agg(
-        F.coalesce(F.max("_m"), F.lit(1)).alias("_p0")).select(F.lit(1).alias("_k"), "_p0")
-    out = (apps.join(b, CURR, "left").join(p, CURR, "left")
-           .select(CURR, "_b", "_p", F.lit(1).alias("_k"))
-           .join(F.broadcast(none_prev), "_k"))
-    # An applicant without credits meets the NULL-key monthly rows.
-    none_bureau = bb.where(F.col("_key").isNull()).agg(
-        F.coalesce(F.max("_bb"), F.lit(1)).alias("_b0")).select(F.lit(1).alias("_k"), "_b0")
-    out = out.join(F.broadcast(none_bureau), "_k")
-    return out.select(CURR, (F.coalesce("_b", "_b0") * F.coalesce("_p", "_p0"))
+    # Applicants without credits or earlier applications meet the rows whose
+    # key is NULL; those two multipliers are single numbers.
+    b0 = max(_scalar(bb.where(F.col("_key").isNull()).agg(F.max("_bb"))), 1)
+    p0 = max(_scalar(per_loan.where(F.col("_key").isNull()).agg(F.max("_m"))), 1)
+    out = apps.join(b, CURR, "left").join(p, CURR, "left")
+    return out.select(CURR, (F.coalesce("_b", F.lit(b0)) * F.coalesce("_p", F.lit(p0)))
                       .cast("bigint").alias("rows"))
+
+
+def _scalar(df: DataFrame) -> int:
+    value = df.collect()[0][0]
+    return int(value) if value is not None else 0

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.operators.ordering import checked_broadcast
+from relfeat.operators.ordering import checked_broadcast, materialize
 from relfeat.operators.profile import union_all
 from relfeat.plans import credit as K
 
@@ -39,49 +39,46 @@ def parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> Da
     return keys.where(F.col("_k").isNotNull()).distinct()
 
 
-def orphan_keys(tables: Mapping[str, DataFrame], child: str, column: str, parent: str
-                ) -> DataFrame:
-    """(key, rows): child keys absent from the parent, with their row counts."""
+def flagged_keys(tables: Mapping[str, DataFrame], child: str, column: str, parent: str
+                 ) -> DataFrame:
+    """(_k, _rows, _found): each child key with its row count and whether the parent has it."""
     per_key = (tables[child].groupBy(F.col(column).alias("_k"))
                .agg(F.count(F.lit(1)).alias("_rows")))
-    return per_key.where(F.col("_k").isNotNull()).join(
-        parent_keys(tables, parent, column), "_k", "left_anti")
+    return per_key.join(parent_keys(tables, parent, column).select(
+        "_k", F.lit(True).alias("_found")), "_k", "left")
 
 
-def key_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(link, child_rows, null_rows, orphan_rows, orphan_keys), one row per link."""
+def key_integrity(tables: Mapping[str, DataFrame], quarantine_dir: str | None = None
+                  ) -> DataFrame:
+    """(link, child_rows, null_rows, orphan_rows, orphan_keys), one row per link.
+
+    Per link the child table is aggregated per key once and the per-key table
+    (far smaller than the child table) is materialised; the report and the
+    orphan key set both read it. With ``quarantine_dir`` the orphan child
+    rows of each link are written to ``quarantine_dir/<child>.<column>``:
+    the orphan keys are broadcast when their measured count allows,
+    otherwise the semi-join shuffles and adaptive execution splits hot keys.
+    """
     parts = []
     for child, column, parent in LINKS:
         link = f"{child}.{column}->{parent}"
-        per_key = (tables[child].groupBy(F.col(column).alias("_k"))
-                   .agg(F.count(F.lit(1)).alias("_rows")))
-        flagged = per_key.join(parent_keys(tables, parent, column).select(
-            "_k", F.lit(True).alias("_found")), "_k", "left")
+        flagged = materialize(flagged_keys(tables, child, column, parent))
+        orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
         parts.append(flagged.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
             F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0))
             .cast("bigint").alias("null_rows"),
-            F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(),
-                                    F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.lit(1)))
-            .alias("orphan_keys"))
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0))
+            .cast("bigint").alias("orphan_rows"),
+            F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"))
             .select(F.lit(link).alias("link"), "*"))
+        if quarantine_dir is not None:
+            keys = checked_broadcast(flagged.where(orphan).select("_k"))
+            rows = tables[child].join(keys, F.col(column) == F.col("_k"), "left_semi")
+            rows.write.mode("overwrite").parquet(f"{quarantine_dir}/{child}.{column}")
     return union_all(parts)
 
 
-def write_orphans(tables: Mapping[str, DataFrame], out_dir: str) -> None:
-    """Write each link's orphan child rows to ``out_dir/<child>.<column>``.
-
-    The orphan keys are few compared with the child table; they are
-    materialised and broadcast when their measured count allows, otherwise
-    the semi-join shuffles and adaptive execution splits any hot key.
-    """
-    for child, column, parent in LINKS:
-        keys = checked_broadcast(orphan_keys(tables, child, column, parent).select("_k"))
-        rows = tables[child].join(keys, F.col(column) == F.col("_k"), "left_semi")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/{child}.{column}")
-
-
 def child_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per applicant found anywhere: rows in every history table and distinct loans.
 

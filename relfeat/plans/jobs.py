@@ -419,10 +419,9 @@ def _hierarchy(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def key_integrity_report(spark: SparkSession, data_dir: str,
                          quarantine_dir: str | None = None) -> DataFrame:
     """Per link: child rows, NULL keys, orphan rows and keys; orphans are written out."""
-    from relfeat.plans.integrity import key_integrity, write_orphans
-    t = _hierarchy(spark, data_dir)
-    write_orphans(t, quarantine_dir or new_shared_dir(spark, "key_integrity_quarantine"))
-    return key_integrity(t)
+    from relfeat.plans.integrity import key_integrity
+    return key_integrity(_hierarchy(spark, data_dir),
+                         quarantine_dir or new_shared_dir(spark, "key_integrity_quarantine"))
 
 
 def applicant_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
