@@ -19,8 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import (col, is_float, is_integer, missing_as_null,
-                                           round_half_precision)
+from relfeat.functions.expressions import (col, exprs, is_float, is_integer,
+                                           round_half_precision, sql_missing_as_null, sql_string)
 
 # Integer limits of the signed types, in order of width.
 INTEGER_TYPES = (("tinyint", -128, 127), ("smallint", -32768, 32767),
@@ -81,11 +81,11 @@ def range_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """One row: ``min_<i>`` and ``max_<i>`` for each column, NULL and NaN skipped."""
     fields = {f.name: f for f in df.schema.fields}
     names = list(columns) if columns is not None else [n for n, _ in numeric_columns(df)]
-    aggs = []
+    sql = []
     for i, n in enumerate(names):
-        v = missing_as_null(n, fields[n].dataType)
-        aggs += [F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}")]
-    return df.agg(*aggs) if aggs else df.limit(0).select(F.lit(1).alias("none"))
+        v = sql_missing_as_null(n, fields[n].dataType)
+        sql += [f"min({v}) AS min_{i}", f"max({v}) AS max_{i}"]
+    return df.agg(*exprs(sql)) if sql else df.limit(0).select(F.lit(1).alias("none"))
 
 
 def ranges_long(df: DataFrame, columns: Sequence[str] | None = None,
@@ -97,11 +97,9 @@ def ranges_long(df: DataFrame, columns: Sequence[str] | None = None,
         return spark.createDataFrame(
             [], f"column_name string, min_value {as_type}, max_value {as_type}")
     prof = range_profile(df, names)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"),
-                 F.col(f"min_{i}").cast(as_type).alias("min_value"),
-                 F.col(f"max_{i}").cast(as_type).alias("max_value"))
-        for i, n in enumerate(names)]))
+    rows = F.expr("explode(array(" + ", ".join(
+        f"named_struct('column_name', {sql_string(n)}, 'min_value', CAST(min_{i} AS {as_type}),"
+        f" 'max_value', CAST(max_{i} AS {as_type}))" for i, n in enumerate(names)) + "))")
     return prof.select(rows.alias("r")).select("r.*")
 
 
@@ -133,7 +131,7 @@ def narrow_table(df: DataFrame, types: Mapping[str, str] | None = None
     """(narrowed table, column -> (source type, narrow type)).
 
     ``types`` may hold previously chosen narrow types to skip the profiling
-    job; check them with ``fit_report`` first, because a cast to a type
+    job; check them with ``plans.jobs.narrowing_fit_check`` first, because a cast to a type
     chosen on other data raises on overflow.
     """
     if types is None:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import col, is_text
+from relfeat.functions.expressions import col, exprs, is_text, sql_ident, sql_string
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -46,10 +46,10 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """
     names = df.columns
     prof = df.agg(F.count(F.lit(1)).alias("_rows"),
-                  *[F.count(col(c)).alias(f"_c{i}") for i, c in enumerate(names)])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("filled"))
-        for i, c in enumerate(names)]))
+                  *exprs([f"count({sql_ident(c)}) AS _c{i}" for i, c in enumerate(names)]))
+    rows = F.expr("explode(array(" + ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'filled', _c{i})"
+        for i, c in enumerate(names)) + "))")
     return (prof.select("_rows", rows.alias("r"))
             .select(F.lit(table_name).alias("table_name"), "r.column_name",
                     F.col("_rows").alias("rows"),
