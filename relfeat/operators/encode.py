@@ -87,6 +87,12 @@ def collect_table_vocabularies(parts: Mapping[str, tuple[DataFrame, Sequence[str
     return {n: {c: sorted(v) for c, v in cols.items()} for n, cols in out.items()}
 
 
+def order_values(values: Sequence[str], preferred: Sequence[str] = ()) -> list[str]:
+    """Values in the ``preferred`` order first, then any others in sorted order."""
+    rank = {v: i for i, v in enumerate(preferred)}
+    return sorted(values, key=lambda v: (0, rank[v], "") if v in rank else (1, 0, v))
+
+
 def indicator_name(prefix: str, value: str, sep: str = "_") -> str:
     return f"{prefix}{sep}{value}"
 

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import (col, exprs, is_numeric, is_text, missing_as_null,
                                            sql_ident, sql_missing_as_null)
-from relfeat.operators.encode import collect_vocabularies, shares_sql
+from relfeat.operators.encode import collect_vocabularies, order_values, shares_sql
 
 
 def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = None,
            encode_all_text: bool = False, sep: str = "_",
            count: tuple[str, str] | None = None, drop: Sequence[str] = (),
-           prefix: str = "", vocabularies: Mapping[str, Sequence[str]] | None = None
-           ) -> DataFrame:
+           prefix: str = "", vocabularies: Mapping[str, Sequence[str]] | None = None,
+           value_order: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per non-null ``key``.
 
     Output columns, in order: the key; ``prefix + c`` holding the mean of
@@ -34,6 +34,7 @@ def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = No
     prefix); and ``prefix + count[0]``, the number of rows whose
     ``count[1]`` is not NULL, as a double. Text columns that are not encoded
     are left out. Rows with a NULL category still count in its denominator.
+    Share columns follow ``value_order[c]`` where given, other values sorted.
     """
     categories = dict(categories or {})
     if encode_all_text:
@@ -48,8 +49,10 @@ def rollup(df: DataFrame, key: str, *, categories: Mapping[str, str] | None = No
     missing = [c for c in categories if c not in vocab]
     if missing:
         vocab.update(collect_vocabularies(df, missing))
+    order = value_order or {}
     shares = [(prefix + n, e) for n, e in
-              shares_sql({c: vocab[c] for c in categories}, categories, sep)]
+              shares_sql({c: order_values(vocab[c], order.get(c, ())) for c in categories},
+                         categories, sep)]
     counts = []
     if count is not None:
         name, counted = count

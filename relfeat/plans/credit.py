@@ -57,6 +57,10 @@ FEATURE_TABLES = (APPLICATION_TRAIN,) + HISTORY_TABLES
 # bureau_bal_status__C); the previous-application encoder uses the column
 # name itself and a single underscore.
 BUREAU_BALANCE_CATEGORIES = {"STATUS": "bureau_bal_status_"}
+# Monthly bureau status codes in their documented order: C closed, X unknown,
+# 0 no delay, 1 to 5 months in arrears. The share columns follow it; codes
+# outside the list come after, sorted.
+BUREAU_STATUS_ORDER = {"STATUS": ["C", "X", "0", "1", "2", "3", "4", "5"]}
 BUREAU_CATEGORIES = {"CREDIT_ACTIVE": "cr_act_", "CREDIT_CURRENCY": "cr_ccy_",
                      "CREDIT_TYPE": "cr_typ_"}
 POS_CASH_CATEGORIES = {"NAME_CONTRACT_STATUS": "pos_cash_name_contract_status_"}
@@ -73,7 +77,8 @@ def bureau_balance_rollup(bureau_balance: DataFrame, vocabularies=None) -> DataF
     """Per bureau credit: share of months in each status and months reported."""
     return rollup(bureau_balance, BUREAU_ID, categories=BUREAU_BALANCE_CATEGORIES,
                   count=("bureau_bal_count", "MONTHS_BALANCE"), drop=["MONTHS_BALANCE"],
-                  prefix=BUREAU_BALANCE_PREFIX, vocabularies=vocabularies)
+                  prefix=BUREAU_BALANCE_PREFIX, vocabularies=vocabularies,
+                  value_order=BUREAU_STATUS_ORDER)
 
 
 def bureau_encoded(bureau: DataFrame, vocabularies=None) -> DataFrame:

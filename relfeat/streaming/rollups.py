@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from relfeat.functions.expressions import col, is_numeric, is_text, missing_as_null
-from relfeat.operators.encode import one_hot_exprs
+from relfeat.operators.encode import one_hot_exprs, order_values
 from relfeat.plans import credit as K
 
 NUM, CAT, COUNT, ROWS = "num", "cat", "count", "rows"
@@ -40,6 +40,7 @@ class RollupSpec:
     sep: str = "_"
     count: tuple[str, str] | None = None
     drop: Sequence[str] = ()
+    value_order: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
 INSTALLMENTS_SPEC = RollupSpec(K.CURR, K.INSTALLMENTS_PREFIX,
@@ -47,7 +48,7 @@ INSTALLMENTS_SPEC = RollupSpec(K.CURR, K.INSTALLMENTS_PREFIX,
 BUREAU_BALANCE_SPEC = RollupSpec(K.BUREAU_ID, K.BUREAU_BALANCE_PREFIX,
                                  categories=K.BUREAU_BALANCE_CATEGORIES,
                                  count=("bureau_bal_count", "MONTHS_BALANCE"),
-                                 drop=("MONTHS_BALANCE",))
+                                 drop=("MONTHS_BALANCE",), value_order=K.BUREAU_STATUS_ORDER)
 PREVIOUS_SPEC = RollupSpec(K.CURR, K.PREVIOUS_PREFIX, encode_all_text=True,
                            count=("count_prev_per_curr", K.PREV), drop=(K.PREV,))
 POS_CASH_SPEC = RollupSpec(K.CURR, K.POS_CASH_PREFIX, categories=K.POS_CASH_CATEGORIES,
@@ -114,7 +115,8 @@ def rollup_from_state(state: DataFrame, spec: RollupSpec, schema: T.StructType,
     vocab: dict[str, list[str]] = {c: [] for c in cats}
     for r in vocab_rows:
         vocab[r["column"]].append(r["value"])
-    specs = one_hot_exprs({c: sorted(vocab[c]) for c in cats}, cats, spec.sep)
+    specs = one_hot_exprs({c: order_values(vocab[c], spec.value_order.get(c, ())) for c in cats},
+                          cats, spec.sep)
 
     def pick(kind, column, value=None, what="n"):
         cond = (F.col("kind") == kind) & (F.col("column") == column)

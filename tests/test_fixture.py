@@ -60,8 +60,9 @@ def by_key(df, key):
 def test_bureau_balance_rollup(tables):
     out = K.bureau_balance_rollup(tables[K.BUREAU_BALANCE])
     p = K.BUREAU_BALANCE_PREFIX
-    assert out.columns == ["SK_ID_BUREAU", p + "bureau_bal_status__0", p + "bureau_bal_status__C",
-                           p + "bureau_bal_status__X", p + "bureau_bal_count"]
+    # Status codes come in their documented order (C, X, then the arrears levels).
+    assert out.columns == ["SK_ID_BUREAU", p + "bureau_bal_status__C", p + "bureau_bal_status__X",
+                           p + "bureau_bal_status__0", p + "bureau_bal_count"]
     rows = by_key(out, "SK_ID_BUREAU")
     assert rows[10][p + "bureau_bal_status__0"] == 0.25
     assert rows[10][p + "bureau_bal_status__C"] == 0.5
