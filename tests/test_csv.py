@@ -84,3 +84,23 @@ def test_ingest_quarantine(spark, tmp_path):
     bad = sorted((r.line_number, r.line) for r in invalid.collect())
     assert bad == [(3, '2,"12,5x",y'), (5, "4,1.0,w,extra")]
     assert all(r.file_path.endswith("i.csv") for r in invalid.collect())
+
+
+def test_text_round_trip(spark, tmp_path):
+    """Random text written by Spark's CSV writer reads back unchanged."""
+    import random
+    rng = random.Random(11)
+    alphabet = 'ab ,"\';:|/é€\t-+.()xyz09\\'
+    values = set()
+    while len(values) < 400:
+        v = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12)))
+        if v not in S.NULL_TOKENS and not v.strip(" \t").replace(".", "").isdigit():
+            values.add(v)
+    rows = [(i, v) for i, v in enumerate(sorted(values))]
+    out = os.path.join(str(tmp_path), "rt")
+    (spark.createDataFrame(rows, "k long, v string").coalesce(1).write
+     .options(header="true", escape='"', quote='"', ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false").csv(out))
+    back = S.read_csv(spark, out)
+    assert dict(back.dtypes)["v"] == "string"
+    assert sorted(tuple(r) for r in back.collect()) == rows

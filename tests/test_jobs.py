@@ -101,3 +101,14 @@ def test_model_scores_every_labeled_row(spark, sf_dir, tmp_out):
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
     report = spark.read.parquet(f"{tmp_out}/report").collect()[0]
     assert 0.0 <= report.out_of_fold_auc <= 1.0
+
+
+def test_submission_covers_scoring_applications(spark, data_root, tmp_out):
+    import os
+    folder = os.path.join(data_root, "sf0.001")
+    sub = model.score_submission(spark, folder, tmp_out)
+    ids = sorted(r[K.CURR] for r in read_table(spark, folder, K.SAMPLE_SUBMISSION).collect())
+    assert sorted(r[K.CURR] for r in sub.collect()) == ids
+    written = spark.read.option("header", "true").csv(f"{tmp_out}/submission")
+    assert written.columns == [K.CURR, K.LABEL] and written.count() == len(ids)
+    assert all(0.0 <= r[K.LABEL] <= 1.0 for r in sub.collect())
