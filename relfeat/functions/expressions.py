@@ -6,7 +6,7 @@ code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,9 +52,6 @@ def missing_as_null(name: str, data_type: T.DataType) -> Column:
     return c
 
 
-def indicator(name: str, value: str) -> Column:
-    """1 where the column equals ``value``, else 0; never NULL."""
-    return col(name).eqNullSafe(F.lit(value)).cast("tinyint")
 
 
 def round_half_precision(c: Column) -> Column:
@@ -77,8 +74,6 @@ def round_half_precision(c: Column) -> Column:
             .otherwise(F.rint(c / q) * q))
 
 
-def schema_names(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields]
 
 
 # SQL-text forms of the expressions above. Wide projections and aggregates

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import col, is_text
 
@@ -77,7 +76,3 @@ def _require(df: DataFrame, names: Iterable[str]) -> None:
     if missing:
         raise KeyError(f"columns not in table: {missing}; table has {df.columns}")
 
-
-def lit_table(df: DataFrame, **values) -> DataFrame:
-    """Attach constant columns (used to tag rows of unioned reports)."""
-    return df.select(*[F.lit(v).alias(k) for k, v in values.items()], "*")

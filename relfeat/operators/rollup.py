@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import (col, exprs, is_numeric, is_text, missing_as_null,
-                                           sql_ident, sql_missing_as_null)
+from relfeat.functions.expressions import (col, exprs, is_numeric, is_text, sql_ident,
+                                           sql_missing_as_null)
 from relfeat.operators.encode import collect_vocabularies, order_values, shares_sql
 
 

@@ -7,6 +7,7 @@ the Parquet tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from relfeat.plans import credit as K
 from relfeat.plans.schemas import struct_of
 from relfeat.sources import csv as S
 
+LOG = logging.getLogger("relfeat")
+
 # Source file names of the tables in a CSV export, and their encodings.
 CSV_FILE_NAMES = {
     K.APPLICATION_TRAIN: "application_train.csv",
@@ -59,6 +62,18 @@ def load_csv_table(spark: SparkSession, csv_dir: str, table: str,
     return df
 
 
+def compact_load(spark: SparkSession, csv_dir: str, table: str, fraction: float | None = 0.001
+                 ) -> tuple[DataFrame, tuple[int, int]]:
+    """The standard development load: leading fraction, narrowed; with its shape.
+
+    The shape (rows, columns) is logged, as each load reports it.
+    """
+    df = load_csv_table(spark, csv_dir, table, fraction, compact=True)
+    shape = (df.count(), len(df.columns))
+    LOG.info("loaded %s: %d rows, %d columns", table, *shape)
+    return df, shape
+
+
 def dataset_shapes(spark: SparkSession, csv_dir: str, fraction: float = 0.01,
                    tables: Sequence[str] = EXPLORATION_TABLES) -> DataFrame:
     """(table_name, rows, columns): the exploration load, each table cut to its prefix.

@@ -7,17 +7,18 @@ also write tables (dictionaries, quarantines, compacted copies) take an
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import col, is_text
+from relfeat.functions.expressions import is_text
 from relfeat.operators import columns as C
 from relfeat.operators import narrow as N
 from relfeat.operators import profile as P
 from relfeat.operators.encode import category_dictionary, factorize, vocabulary
-from relfeat.operators.joins import left_join, left_join_rollup, lookup
+from relfeat.operators.joins import left_join_rollup, lookup
 from relfeat.operators.rollup import group_count, group_mean, with_group_count
 from relfeat.plans import credit as K
 from relfeat.session import new_shared_dir
@@ -25,6 +26,9 @@ from relfeat.sources.tables import (FILE_ORDER, read_table, read_table_in_file_o
                                     without_order)
 
 
+LOG = logging.getLogger("relfeat")
+
+
 def _tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
 
@@ -192,7 +196,10 @@ def narrow_credit_card_floats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrow_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bureau credits with every numeric column narrowed; the chosen types are logged."""
     out, chosen = N.narrow_table(read_table(spark, data_dir, K.BUREAU))
+    LOG.info("narrow types of %s: %s", K.BUREAU,
+             ", ".join(f"{c} {src}->{dst}" for c, (src, dst) in chosen.items()))
     return out
 
 
@@ -215,30 +222,6 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.union_all(parts)
 
 
-def stored_types_table(spark: SparkSession, data_dir: str,
-                       tables: Sequence[str] = K.ALL_TABLES) -> DataFrame:
-    """(table_name, column_name, source_type, narrow_type) for every numeric column.
-
-    Computed in Spark from one range aggregate per table; the rule is the
-    same as ``narrow_table`` applies.
-    """
-    parts = []
-    for name in tables:
-        df = read_table(spark, data_dir, name)
-        cols = N.numeric_columns(df)
-        if not cols:
-            continue
-        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        r = N.ranges_long(df, [n for n, _ in cols])
-        kinds = F.create_map(*[x for n, k in cols for x in (F.lit(n), F.lit(k))])
-        srcs = F.create_map(*[x for n, _ in cols for x in (F.lit(n), F.lit(types[n]))])
-        lo, hi = F.col("min_value"), F.col("max_value")
-        parts.append(r.select(
-            F.lit(name).alias("table_name"), "column_name",
-            srcs[F.col("column_name")].alias("source_type"),
-            F.when(kinds[F.col("column_name")] == "integer", N.integer_type_expr(lo, hi))
-            .otherwise(N.float_tier_expr(lo, hi)).alias("narrow_type")))
-    return P.union_all(parts)
 
 
 def compact_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
