@@ -18,7 +18,7 @@ from relfeat.operators import columns as C
 from relfeat.operators import narrow as N
 from relfeat.operators import profile as P
 from relfeat.operators.encode import category_dictionary, factorize, vocabulary
-from relfeat.operators.joins import left_join_rollup, lookup
+from relfeat.operators.joins import left_join, left_join_rollup, lookup
 from relfeat.operators.rollup import group_count, group_mean, with_group_count
 from relfeat.plans import credit as K
 from relfeat.session import new_shared_dir
@@ -432,3 +432,46 @@ def applicant_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     return (kept.join(counts, K.CURR, "left")
             .select(K.CURR, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in cols]))
+
+
+# ---------------------------------------------------------------- building blocks on the tables
+
+def monthly_counted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two columns the monthly count reads: credit id and month."""
+    return C.select_columns(read_table(spark, data_dir, K.BUREAU_BALANCE),
+                            [K.BUREAU_ID, "MONTHS_BALANCE"])
+
+
+def status_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bureau rows with one 0/1 column per status appended (originals kept)."""
+    from relfeat.operators.encode import one_hot
+    bb = read_table(spark, data_dir, K.BUREAU_BALANCE)
+    return one_hot(bb, ["STATUS"], K.BUREAU_BALANCE_CATEGORIES)
+
+
+def previous_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier applications with every text column one-hot encoded (originals kept)."""
+    from relfeat.operators.encode import one_hot
+    prev = read_table(spark, data_dir, K.PREVIOUS)
+    return one_hot(prev, C.text_columns(prev))
+
+
+def credits_with_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bureau credits with their monthly summary attached; clashing names get ``_bur_bal``."""
+    t = _tables(spark, data_dir, [K.BUREAU, K.BUREAU_BALANCE])
+    return left_join(t[K.BUREAU], K.bureau_balance_rollup(t[K.BUREAU_BALANCE]), K.BUREAU_ID,
+                     suffixes=("", "_bur_bal"))
+
+
+def applications_with_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training applications left-joined one-to-many with their bureau credits."""
+    t = _tables(spark, data_dir, [K.APPLICATION_TRAIN, K.BUREAU])
+    return left_join(t[K.APPLICATION_TRAIN], t[K.BUREAU], K.CURR, suffixes=("", "_bureau"),
+                     null_safe=True, skewed_right=True)
+
+
+def contract_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant, the share of POS/cash months in each contract status."""
+    from relfeat.operators.rollup import rollup
+    pos = read_table(spark, data_dir, K.POS_CASH).select(K.CURR, "NAME_CONTRACT_STATUS")
+    return rollup(pos, K.CURR, categories=K.POS_CASH_CATEGORIES)

@@ -301,3 +301,20 @@ BUREAU_BRANCH_JOIN_SQL = ("SELECT a.*, " + ", ".join(
     " LEFT JOIN bureau b ON a.SK_ID_CURR IS NOT DISTINCT FROM b.SK_ID_CURR"
     " LEFT JOIN bureau_balance bb ON b.SK_ID_BUREAU IS NOT DISTINCT FROM bb.SK_ID_BUREAU")
 
+
+SELECT_COLUMNS_SQL = "SELECT SK_ID_BUREAU, MONTHS_BALANCE FROM bureau_balance"
+
+LEFT_JOIN_SQL = ("SELECT a.*, " + ", ".join(
+    ("b.AMT_ANNUITY AS AMT_ANNUITY_bureau" if c == "AMT_ANNUITY" else f"b.{c}")
+    for c, _ in columns_of("bureau") if c != "SK_ID_CURR")
+    + " FROM application_train a"
+    " LEFT JOIN bureau b ON a.SK_ID_CURR IS NOT DISTINCT FROM b.SK_ID_CURR")
+
+# Contract status values of the POS/cash months.
+POS_CASH_STATUS_VALUES = ["Active", "Approved", "Called in", "Cancelled", "Completed",
+                          "Goods returned", "Signed", "Written down", "XNA"]
+
+CATEGORY_SHARES_SQL = "SELECT SK_ID_CURR, " + ", ".join(
+    f"avg((NAME_CONTRACT_STATUS IS NOT DISTINCT FROM {_s(v)})::int)::double"
+    f" AS {_q('pos_cash_name_contract_status__' + v)}" for v in POS_CASH_STATUS_VALUES
+) + " FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"

@@ -44,6 +44,9 @@ CASES = {
     "data_dictionary": (jobs.data_dictionary, R.DATA_DICTIONARY_SQL),
     "key_integrity_report": (jobs.key_integrity_report, R.KEY_INTEGRITY_REPORT_SQL),
     "applicant_child_counts": (jobs.applicant_child_counts, R.APPLICANT_CHILD_COUNTS_SQL),
+    "select_columns": (jobs.monthly_counted_columns, R.SELECT_COLUMNS_SQL),
+    "left_join": (jobs.applications_with_credits, R.LEFT_JOIN_SQL),
+    "category_shares": (jobs.contract_status_shares, R.CATEGORY_SHARES_SQL),
 }
 ORDERED = {"label_distribution", "head_rows"}
 
