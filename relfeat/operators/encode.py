@@ -124,15 +124,19 @@ def one_hot_exprs(vocabularies: Mapping[str, Sequence[str]],
 def one_hot(df: DataFrame, columns: Sequence[str],
             prefixes: Mapping[str, str] | None = None, sep: str = "_",
             vocabularies: Mapping[str, Sequence[str]] | None = None,
-            drop_source: bool = False) -> DataFrame:
+            drop_source: bool = False,
+            value_order: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Append one 0/1 column per observed value of each column.
 
     A NULL gives all zeros and no level is dropped. With ``drop_source`` the
-    encoded columns are removed, as the bureau encoding does.
+    encoded columns are removed, as the bureau encoding does. Indicators follow
+    ``value_order[c]`` where given, other values sorted.
     """
     vocab = dict(vocabularies) if vocabularies else collect_vocabularies(df, columns)
     keep = [c for c in df.columns if not (drop_source and c in columns)]
-    specs = one_hot_exprs({c: vocab.get(c, []) for c in columns}, prefixes, sep, keep)
+    order = value_order or {}
+    specs = one_hot_exprs({c: order_values(vocab.get(c, []), order.get(c, ())) for c in columns},
+                          prefixes, sep, keep)
     return df.selectExpr(*[sql_ident(c) for c in keep],
                          *[f"{sql_indicator(c, v)} AS {sql_ident(n)}" for c, v, n in specs])
 

@@ -446,7 +446,7 @@ def status_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bureau rows with one 0/1 column per status appended (originals kept)."""
     from relfeat.operators.encode import one_hot
     bb = read_table(spark, data_dir, K.BUREAU_BALANCE)
-    return one_hot(bb, ["STATUS"], K.BUREAU_BALANCE_CATEGORIES)
+    return one_hot(bb, ["STATUS"], K.BUREAU_BALANCE_CATEGORIES, value_order=K.BUREAU_STATUS_ORDER)
 
 
 def previous_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
