@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from relfeat.functions.expressions import col, is_numeric, is_text, missing_as_null
-from relfeat.operators.encode import one_hot_exprs, order_values
+from relfeat.operators.encode import (MAX_VOCABULARY, VocabularyTooLarge, one_hot_exprs,
+                                      order_values)
 from relfeat.plans import credit as K
 
 NUM, CAT, COUNT, ROWS = "num", "cat", "count", "rows"
@@ -106,12 +107,15 @@ def rollup_from_state(state: DataFrame, spec: RollupSpec, schema: T.StructType,
                       key_type: T.DataType = T.LongType()) -> DataFrame:
     """The wide rollup from a snapshot of the long state (a batch job).
 
-    Only the vocabulary of the category columns reaches the driver.
+    Only the vocabulary of the category columns reaches the driver, capped
+    like every vocabulary.
     """
     cats = _categories(spec, schema)
     nums = _numeric(spec, schema, cats)
     vocab_rows = (state.where(F.col("kind") == CAT).where(F.col("value").isNotNull())
-                  .select("column", "value").distinct().collect())
+                  .select("column", "value").distinct().limit(MAX_VOCABULARY + 1).collect())
+    if len(vocab_rows) > MAX_VOCABULARY:
+        raise VocabularyTooLarge(f"more than {MAX_VOCABULARY} category values in the stream state")
     vocab: dict[str, list[str]] = {c: [] for c in cats}
     for r in vocab_rows:
         vocab[r["column"]].append(r["value"])
