@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relfeat.functions.expressions import col
-from relfeat.operators.ordering import positions_in_file_order
+from relfeat.operators.ordering import materialize, positions_in_file_order
 
 # Field values read as missing: the empty field and the default NA tokens of
 # the pandas CSV reader.
@@ -159,21 +159,31 @@ def typed_value(c: Column, data_type: str) -> Column:
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
              fraction: float | None = None, tokens: Sequence[str] = NULL_TOKENS,
-             keep_order: bool = False) -> DataFrame:
+             keep_order: bool = False, schema: T.StructType | str | None = None) -> DataFrame:
     """A headed CSV file (or folder of them) as a typed table.
 
     With ``fraction`` only the first ``int(lines * fraction)`` data rows are
     kept, ``lines`` being the physical line count of the files, header
-    included; types are then inferred from the kept rows only. The result
-    is not ordered; with ``keep_order`` the file-order columns stay on it.
+    included; types are then inferred from the kept rows only, and the kept
+    rows are materialised once so inference and the result do not scan the
+    files again. A given ``schema`` (names and types of the header's
+    columns) replaces inference. The result is not ordered; with
+    ``keep_order`` the file-order columns stay on it.
     """
     names = header_columns(spark, path, encoding)
     raw = read_csv_text(spark, path, encoding, names)
     if fraction is not None:
-        raw = leading_rows(raw, int(total_lines(spark, path) * fraction))
+        raw = materialize(leading_rows(raw, int(total_lines(spark, path) * fraction)))
     cleaned = raw.select(*[null_tokens(col(c), tokens).alias(c) for c in names],
                          *ORDER_COLS)
-    types = infer_types(cleaned, names)
+    if schema is not None:
+        declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {f.name: f.dataType.simpleString() for f in declared.fields}
+        missing = [c for c in names if c not in types]
+        if missing:
+            raise KeyError(f"schema lacks header columns {missing}")
+    else:
+        types = infer_types(cleaned, names)
     out = cleaned.select(*[typed_value(col(c), types[c]).alias(c) for c in names],
                          *(ORDER_COLS if keep_order else ()))
     return out

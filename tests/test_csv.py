@@ -104,3 +104,10 @@ def test_text_round_trip(spark, tmp_path):
     back = S.read_csv(spark, out)
     assert dict(back.dtypes)["v"] == "string"
     assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_declared_schema_skips_inference(spark, tmp_path):
+    path = write(tmp_path, "s.csv", b"a,b\n1,2\n3,NA\n")
+    df = S.read_csv(spark, path, schema="a int, b double")
+    assert df.dtypes == [("a", "int"), ("b", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 2.0), (3, None)]
