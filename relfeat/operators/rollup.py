@@ -92,13 +92,10 @@ def with_group_count(df: DataFrame, key: str, column: str, name: str) -> DataFra
     """
     counts = group_count(df, key, column, "_group_count")
     joined = df.alias("_l").join(counts.alias("_r"),
-                                 F.col(f"_l.{_q(key)}") == F.col(f"_r.{_q(key)}"), "left")
-    return joined.select(*[F.col(f"_l.{_q(c)}") for c in df.columns],
-                         F.col("_r._group_count").alias(name))
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+                                 F.col(f"_l.{sql_ident(key)}") == F.col(f"_r.{sql_ident(key)}"),
+                                 "left")
+    return joined.selectExpr(*[f"_l.{sql_ident(c)}" for c in df.columns],
+                             f"_r._group_count AS {sql_ident(name)}")
 
 
 def _check_unique(names: Sequence[str]) -> None:
