@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relfeat.functions.expressions import col
+from relfeat.functions.expressions import col, exprs, sql_ident, sql_string
 from relfeat.operators.ordering import materialize, positions_in_file_order
 
 # Field values read as missing: the empty field and the default NA tokens of
@@ -119,26 +119,31 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     A column whose non-NULL fields are all integers is bigint; all numbers,
     double; all true/false words, boolean; anything else is text. A column
     with no values at all is double, as an all-missing numeric column.
+
+    Each field is classified once (a CASE that stops at the first match) and
+    the classes seen are OR-ed into one bit set per column.
     """
     if not columns:
         return {}
+    words = ", ".join(sql_string(t) for t in TRUE_TOKENS + FALSE_TOKENS)
     aggs = []
     for i, c in enumerate(columns):
-        v = col(c)
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.bool_and(v.isNull() | _is_int(v)).alias(f"i{i}"),
-                 F.bool_and(v.isNull() | _is_float(v)).alias(f"f{i}"),
-                 F.bool_and(v.isNull() | v.isin(list(TRUE_TOKENS + FALSE_TOKENS))).alias(f"b{i}")]
-    row = df.agg(*aggs).collect()[0]
+        v = sql_ident(c)
+        aggs.append(
+            f"bit_or(CASE WHEN {v} IS NULL THEN 0"
+            f" WHEN {v} RLIKE {sql_string(INTEGER_PATTERN)} AND try_cast({v} AS BIGINT) IS NOT NULL"
+            f" THEN 1 WHEN {v} RLIKE {sql_string(FLOAT_PATTERN)}"
+            f" AND try_cast({v} AS DOUBLE) IS NOT NULL THEN 2"
+            f" WHEN {v} IN ({words}) THEN 4 ELSE 8 END) AS _k{i}")
+    row = df.agg(*exprs(aggs)).collect()[0]
     out = {}
     for i, c in enumerate(columns):
-        if not row[f"n{i}"]:
+        seen = row[f"_k{i}"] or 0
+        if seen == 0 or seen in (2, 3):
             out[c] = "double"
-        elif row[f"i{i}"]:
+        elif seen == 1:
             out[c] = "bigint"
-        elif row[f"f{i}"]:
-            out[c] = "double"
-        elif row[f"b{i}"]:
+        elif seen == 4:
             out[c] = "boolean"
         else:
             out[c] = "string"
