@@ -198,6 +198,22 @@ class WideJoinTooLarge(ValueError):
     pass
 
 
+def scoring_feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None = None,
+                           vocabularies=None) -> DataFrame:
+    """One feature row per scoring application, coded like the training rows.
+
+    Text columns use the training dictionary (built from the training
+    applications in file order when not given), so a code means the same
+    value in both matrices; values the training rows never had become -1.
+    """
+    if dictionary is None:
+        train = tables[APPLICATION_TRAIN]
+        features = train.drop(LABEL) if LABEL in train.columns else train
+        _, dictionary = coded_applications(features)
+    coded, _ = coded_applications(tables[APPLICATION_TEST], dictionary)
+    return chain_left_joins(coded, history_rollups(tables, vocabularies), CURR)
+
+
 def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True,
               max_rows: int | None = None) -> DataFrame:
     """Denormalise without aggregating: every application with all history rows.

@@ -80,6 +80,13 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix
 
 
+def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per scoring application, coded with the training dictionary."""
+    t = feature_tables(spark, data_dir)
+    t[K.APPLICATION_TEST] = read_table(spark, data_dir, K.APPLICATION_TEST)
+    return K.scoring_feature_matrix(t)
+
+
 def left_join_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training applications with the instalment rollup attached."""
     apps = read_table(spark, data_dir, K.APPLICATION_TRAIN)

@@ -100,3 +100,18 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
     plan = _plan(jobs.label_distribution(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(TARGET)]" in plan
     assert "ReadSchema: struct<TARGET:int>" in plan
+
+
+def test_scoring_matrix_matches_training_codes(spark, sf_dir):
+    train = jobs.feature_matrix(spark, sf_dir)
+    test = jobs.scoring_features(spark, sf_dir)
+    assert test.columns == train.columns
+    assert test.count() == read_table(spark, sf_dir, K.APPLICATION_TEST).count()
+    # The same text value gets the same code in both matrices.
+    apps = read_table(spark, sf_dir, K.APPLICATION_TRAIN).select("SK_ID_CURR", "CODE_GENDER")
+    tests = read_table(spark, sf_dir, K.APPLICATION_TEST).select("SK_ID_CURR", "CODE_GENDER")
+    pairs = (apps.join(train.select("SK_ID_CURR", F.col("CODE_GENDER").alias("code")), "SK_ID_CURR")
+             .unionByName(tests.join(test.select("SK_ID_CURR", F.col("CODE_GENDER").alias("code")),
+                                     "SK_ID_CURR")))
+    per_value = pairs.groupBy("CODE_GENDER").agg(F.countDistinct("code").alias("n")).collect()
+    assert all(r.n == 1 for r in per_value)
