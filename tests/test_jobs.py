@@ -112,3 +112,17 @@ def test_submission_covers_scoring_applications(spark, data_root, tmp_out):
     written = spark.read.option("header", "true").csv(f"{tmp_out}/submission")
     assert written.columns == [K.CURR, K.LABEL] and written.count() == len(ids)
     assert all(0.0 <= r[K.LABEL] <= 1.0 for r in sub.collect())
+
+
+def test_key_integrity_quarantine_holds_the_orphans(spark, data_root, tmp_out):
+    import os
+    folder = os.path.join(data_root, "odd")
+    report = {r.link: r for r in jobs.key_integrity_report(spark, folder, tmp_out).collect()}
+    assert len(report) == 9
+    for link, r in report.items():
+        child, rest = link.split(".", 1)
+        column = rest.split("->")[0]
+        written = spark.read.parquet(f"{tmp_out}/{child}.{column}")
+        assert written.count() == r.orphan_rows, link
+        assert written.select(column).distinct().count() == r.orphan_keys, link
+        assert r.child_rows == read_table(spark, folder, child).count()
