@@ -111,3 +111,36 @@ def test_declared_schema_skips_inference(spark, tmp_path):
     df = S.read_csv(spark, path, schema="a int, b double")
     assert df.dtypes == [("a", "int"), ("b", "double")]
     assert sorted(tuple(r) for r in df.collect()) == [(1, 2.0), (3, None)]
+
+
+def test_compact_prefix_matches_brute_force(spark, sf_dir, tmp_path):
+    """The compacted leading rows equal the first rows of the table, narrowed by hand."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from relfeat.operators import narrow as N
+    src = spark.read.parquet(os.path.join(sf_dir, "installments_payments.parquet"))
+    ordered = src.select("*", F.col("_metadata.row_index").alias("_i")).orderBy("_i").drop("_i")
+    out = os.path.join(str(tmp_path), "inst.csv")
+    (ordered.coalesce(1).write.options(header="true", escape='"', quote='"',
+                                       ignoreLeadingWhiteSpace="false",
+                                       ignoreTrailingWhiteSpace="false").csv(out))
+    lines = src.count() + 1
+    n = int(lines * 0.01)
+    df = S.read_csv(spark, out, fraction=0.01)
+    chosen = N.choose_types(df)
+    narrowed, _ = N.narrow_table(df)
+    head = ordered.limit(n).collect()
+    got = sorted(tuple(r) for r in narrowed.collect())
+    want = []
+    for r in head:
+        row = []
+        for c in src.columns:
+            v, tier = r[c], chosen[c][1]
+            if v is None or tier in ("tinyint", "smallint", "int", "bigint", "double"):
+                row.append(v)
+            else:
+                row.append(float(np.float16(v)) if tier == "half" else float(np.float32(v)))
+        want.append(tuple(row))
+    assert len(got) == n
+    assert got == sorted(want)
