@@ -86,18 +86,29 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
     block start) and ``seq_col`` increases by one from row to row inside a
     split (Parquet's row index, or ``monotonically_increasing_id`` taken at
     the scan). The offsets come from a table with one row per split, so the
-    data is neither sorted nor shuffled; only that small table is ordered.
-    With ``group_cols`` (a prefix of ``split_cols``, such as the file) the
-    positions restart at 0 in each group.
+    data is neither sorted nor shuffled: split offsets are summed per file,
+    and file offsets over a table with one row per file. With ``group_cols``
+    (the file column) the positions restart at 0 in each file.
     """
     keys = [f"_k{i}" for i in range(len(split_cols))]
     stats = df.groupBy(*[col(c).alias(k) for c, k in zip(split_cols, keys)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(seq_col).alias("_first"))
-    groups = keys[:len(group_cols)]
-    before = Window.partitionBy(*groups).orderBy(*keys).rowsBetween(
-        Window.unboundedPreceding, -1)
-    stats = stats.select(*keys, "_first",
-                         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    file_key, rest = keys[0], keys[1:]
+    # Offset of each split inside its file: a window per file over its splits.
+    within = (F.coalesce(F.sum("_n").over(
+        Window.partitionBy(file_key).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)) if rest else F.lit(0).cast("bigint"))
+    stats = stats.select(*keys, "_n", "_first", within.alias("_within"))
+    if group_cols:
+        stats = stats.select(*keys, "_first", F.col("_within").alias("_offset"))
+    else:
+        # Offset of each file: one window over the files (one row per file).
+        files = stats.groupBy(file_key).agg(F.sum("_n").alias("_fn"))
+        files = files.select(F.col(file_key).alias("_fk"), F.coalesce(F.sum("_fn").over(
+            Window.orderBy(file_key).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_foff"))
+        stats = stats.join(files, stats[file_key] == files["_fk"]).select(
+            *keys, "_first", (F.col("_foff") + F.col("_within")).alias("_offset"))
     stats = checked_broadcast(stats)
     out = df.join(stats, [col(c) == F.col(k) for c, k in zip(split_cols, keys)], "inner")
     return out.select(*[col(c) for c in df.columns],

@@ -144,3 +144,15 @@ def test_compact_prefix_matches_brute_force(spark, sf_dir, tmp_path):
         want.append(tuple(row))
     assert len(got) == n
     assert got == sorted(want)
+
+
+def test_prefix_across_files(spark, tmp_path):
+    folder = os.path.join(str(tmp_path), "many")
+    os.makedirs(folder)
+    for f, start in (("a.csv", 0), ("b.csv", 60), ("c.csv", 130)):
+        n = {"a.csv": 60, "b.csv": 70, "c.csv": 40}[f]
+        write(tmp_path, os.path.join("many", f),
+              ("k\n" + "".join(f"{start + i}\n" for i in range(n))).encode())
+    raw = S.read_csv_text(spark, folder)
+    got = sorted(int(r.k) for r in S.leading_rows(raw, 100).collect())
+    assert got == list(range(100))
