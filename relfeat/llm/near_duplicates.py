@@ -195,7 +195,8 @@ def with_duplicate_class(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = duplicate_texts(docs, id_col, text_col).select(
         F.col("digest").alias("_digest"), F.col("class_id").alias("_class"), F.col("links").alias("_links")).checkpoint()
     own = [c for c in docs.columns if c not in ("class_id", "links")]
-    return docs.join(found, F.md5(docs[text_col]) == F.col("_digest"), "left").select(
+    # The digest is a column of its own, so that a text nobody asks for is not shuffled.
+    return docs.withColumn("_own", F.md5(text_col)).join(found, F.col("_own") == F.col("_digest"), "left").select(
         *own, F.when(F.col("_digest").isNull(), F.col(id_col)).otherwise(F.col("_class")).alias("class_id"),
         F.coalesce("_links", F.lit(0)).alias("links"))
 
