@@ -2,7 +2,7 @@
 
 Indicator columns are named from the data, so their schema is discovered
 first: one aggregate job finds every text column's distinct values at once,
-and only that vocabulary (capped, with a clear error) reaches the driver.
+and only that vocabulary, the header of the output, reaches the driver.
 The encoded table is then a single projection or aggregate.
 """
 
@@ -14,17 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import col, quote, sql_ident, sql_indicator, sql_string
-from relfeat.operators.ordering import checked_broadcast, number_rows
+from relfeat.operators.ordering import checked_broadcast, materialize, number_rows
 
-# Largest vocabulary, summed over the encoded columns, that may be collected
-# to build indicator columns or a literal code map.
+# Largest dictionary that is written into a plan as a literal code map.
 MAX_VOCABULARY = 10_000
 
 
-class VocabularyTooLarge(ValueError):
-    pass
-
-
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, rows) for every distinct non-null value.
 
@@ -42,33 +37,26 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def collect_vocabularies(df: DataFrame, columns: Sequence[str],
-                         max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def collect_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct values per column, fetched to the driver with a cap.
 
     Values sort by code point, which is also Spark's binary string order.
     """
     if not columns:
         return {}
-    rows = (vocabulary(df, columns).select("column_name", "value")
-            .limit(max_values + 1).collect())
-    if len(rows) > max_values:
-        raise VocabularyTooLarge(
-            f"more than {max_values} distinct values in {list(columns)}; "
-            "pass a vocabulary or encode fewer columns")
+    rows = vocabulary(df, columns).select("column_name", "value").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         out[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in out.items()}
 
 
-def collect_table_vocabularies(parts: Mapping[str, tuple[DataFrame, Sequence[str]]],
-                               max_values: int = MAX_VOCABULARY
+def collect_table_vocabularies(parts: Mapping[str, tuple[DataFrame, Sequence[str]]]
                                ) -> dict[str, dict[str, list[str]]]:
     """Vocabularies of several tables from one job: name -> column -> sorted values.
 
     ``parts`` maps a name to (table, text columns). The per-table
-    vocabularies are unioned and fetched together, with one cap for all.
+    vocabularies are unioned and fetched together.
     """
     frames = [vocabulary(df, cols).select(F.lit(name).alias("_t"), "column_name", "value")
               for name, (df, cols) in parts.items() if cols]
@@ -79,10 +67,7 @@ def collect_table_vocabularies(parts: Mapping[str, tuple[DataFrame, Sequence[str
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    rows = union.limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise VocabularyTooLarge(f"more than {max_values} distinct values to encode")
-    for r in rows:
+    for r in union.collect():
         out[r["_t"]][r["column_name"]].append(r["value"])
     return {n: {c: sorted(v) for c, v in cols.items()} for n, cols in out.items()}
 
@@ -142,15 +127,13 @@ def one_hot(df: DataFrame, columns: Sequence[str],
 
 
 def category_dictionary(df: DataFrame, columns: Sequence[str],
-                        order_by: Sequence[str], max_local: int = MAX_VOCABULARY) -> DataFrame:
+                        order_by: Sequence[str]) -> DataFrame:
     """(column_name, value, code): codes 0, 1, ... in order of first appearance.
 
     ``order_by`` names columns that give every row a unique position (file
     and row index). The first position of each value is found with a
-    partially aggregated group-by. A dictionary of at most ``max_local``
-    entries is numbered where it lands, on the driver; a larger one is
-    numbered per column by a range-partitioned sort of the dictionary, never
-    of the table.
+    partially aggregated group-by. The dictionary, never the table, is then
+    numbered per column by a range-partitioned sort.
     """
     spark = df.sparkSession
     if not columns:
@@ -166,17 +149,8 @@ def category_dictionary(df: DataFrame, columns: Sequence[str],
               .agg(F.min(F.struct(*order_fields)).alias("_first"))
               .select("column_name", "value",
                       *[F.col(f"_first.{a}").alias(a) for a in order_fields]))
-    small = firsts.limit(max_local + 1).collect()
-    if len(small) <= max_local:
-        ranked = sorted(small, key=lambda r: (r["column_name"], tuple(r[a] for a in order_fields)))
-        rows, last, code = [], None, 0
-        for r in ranked:
-            code = 0 if r["column_name"] != last else code + 1
-            last = r["column_name"]
-            rows.append((r["column_name"], r["value"], code))
-        return spark.createDataFrame(rows, "column_name string, value string, code bigint")
     numbered = number_rows(firsts, order_fields, ["column_name"], name="code")
-    return numbered.select("column_name", "value", "code")
+    return materialize(numbered.select("column_name", "value", "code"))
 
 
 def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
@@ -227,6 +201,9 @@ def factorize(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]
 def shares_sql(vocabularies: Mapping[str, Sequence[str]],
                prefixes: Mapping[str, str] | None = None,
                sep: str = "_") -> list[tuple[str, str]]:
-    """(name, SQL aggregate) pairs: each value's share of a group (mean of its indicator)."""
-    return [(n, f"avg({sql_indicator(c, v, 'INT')})")
+    """(name, SQL aggregate) pairs: each value's share of a group (mean of its indicator).
+
+    One count for each value and a common row count keep the aggregate narrow.
+    """
+    return [(n, f"count_if({sql_ident(c)} <=> {sql_string(v)}) / count(1)")
             for c, v, n in one_hot_exprs(vocabularies, prefixes, sep)]

@@ -86,10 +86,15 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
     block start) and ``seq_col`` increases by one from row to row inside a
     split (Parquet's row index, or ``monotonically_increasing_id`` taken at
     the scan). The offsets come from a table with one row per split, so the
-    data is neither sorted nor shuffled: split offsets are summed per file,
+    data is not sorted: split offsets are summed per file,
     and file offsets over a table with one row per file. With ``group_cols``
     (the file column) the positions restart at 0 in each file.
+
+    Spark cuts files into splits by the number of cores at hand, so a second
+    scan may find other splits. The scan is therefore stored once, and rows
+    and offsets both come from there.
     """
+    df = materialize(df)
     keys = [f"_k{i}" for i in range(len(split_cols))]
     stats = df.groupBy(*[col(c).alias(k) for c, k in zip(split_cols, keys)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(seq_col).alias("_first"))

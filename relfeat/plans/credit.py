@@ -194,10 +194,6 @@ def feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None
     return matrix, labels, dictionary
 
 
-class WideJoinTooLarge(ValueError):
-    pass
-
-
 def scoring_feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFrame | None = None,
                            vocabularies=None) -> DataFrame:
     """One feature row per scoring application, coded like the training rows.
@@ -214,8 +210,7 @@ def scoring_feature_matrix(tables: Mapping[str, DataFrame], dictionary: DataFram
     return chain_left_joins(coded, history_rollups(tables, vocabularies), CURR)
 
 
-def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True,
-              max_rows: int | None = None) -> DataFrame:
+def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True) -> DataFrame:
     """Denormalise without aggregating: every application with all history rows.
 
     Joins applications, bureau, bureau balance, then previous applications,
@@ -224,14 +219,8 @@ def wide_join(tables: Mapping[str, DataFrame], with_previous: bool = True,
     ``_<table>``.
 
     The three loan tables multiply per loan, so the result grows with the
-    product of their counts (``wide_join_size``). With ``max_rows`` that size
-    is computed first (per-key counts only) and a larger result is refused
-    before any row is produced.
+    product of their counts; ``wide_join_size`` tells its size beforehand.
     """
-    if max_rows is not None and with_previous:
-        total = wide_join_size(tables).agg(F.sum("rows").alias("n")).collect()[0]["n"] or 0
-        if total > max_rows:
-            raise WideJoinTooLarge(f"wide join would produce {total} rows (limit {max_rows})")
     steps = [(BUREAU, CURR), (BUREAU_BALANCE, BUREAU_ID)]
     if with_previous:
         steps += [(PREVIOUS, CURR), (POS_CASH, PREV), (INSTALLMENTS, PREV), (CREDIT_CARD, PREV)]

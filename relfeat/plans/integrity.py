@@ -123,9 +123,10 @@ def sample_applicants(tables: Mapping[str, DataFrame], fraction: float, seed: in
     """(kept applicant ids, sampled tables): a Bernoulli sample of applicants.
 
     Each applicant is kept when a seeded 64-bit hash of its id, scaled to
-    [0, 1), is below ``fraction``; every table is filtered by the same
-    predicate on its own SK_ID_CURR, so no table is joined to another except
-    bureau_balance, which follows the kept credits.
+    [0, 1), is below ``fraction``. Every table is filtered by the same predicate
+    on its own SK_ID_CURR first. Histories may belong to applicants without an
+    application, so theirs are then matched with the kept ids; bureau_balance
+    follows the kept credits.
     """
     def kept(c):
         h = F.xxhash64(F.lit(seed).cast("bigint"), c)
@@ -138,6 +139,8 @@ def sample_applicants(tables: Mapping[str, DataFrame], fraction: float, seed: in
     for name in (K.APPLICATION_TRAIN, K.APPLICATION_TEST, K.BUREAU, K.PREVIOUS, K.POS_CASH,
                  K.CREDIT_CARD, K.INSTALLMENTS):
         sampled[name] = tables[name].where(F.col(K.CURR).isNotNull() & kept(F.col(K.CURR)))
+        if name not in (K.APPLICATION_TRAIN, K.APPLICATION_TEST):
+            sampled[name] = sampled[name].join(ids, K.CURR, "left_semi").select(*tables[name].columns)
     credits = sampled[K.BUREAU].select(F.col(K.BUREAU_ID).alias("_k")).distinct()
     sampled[K.BUREAU_BALANCE] = tables[K.BUREAU_BALANCE].join(
         credits, F.col(K.BUREAU_ID) == F.col("_k"), "left_semi")

@@ -294,7 +294,7 @@ def narrowing_fit_check(spark: SparkSession, data_dir: str, stored: DataFrame,
         F.when(F.col("_current").isNull(), F.lit(None).cast("boolean"))
         .otherwise(((rank_s < 10) == (rank_c < 10)) & (rank_c <= rank_s)).alias("fits"))
     if fail_on_misfit:
-        bad = out.where(~F.col("fits")).limit(20).collect()
+        bad = out.where(~F.col("fits")).collect()
         if bad:
             raise NarrowingMisfit(
                 "columns no longer fit their stored types: "

@@ -62,22 +62,29 @@ def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[st
     return filled, names
 
 
-def _pipeline(names: list[str], seed: int) -> Pipeline:
+def _pipeline(names: list[str], rows: DataFrame) -> Pipeline:
     """Median imputation, missing indicators, standardisation, logistic regression.
 
     Medians are fitted on the training rows of each fit, so a held-out row's
-    own values never shape its imputation.
+    own values never shape its imputation. A feature without any value in
+    ``rows`` has no median and is left to its missing indicator.
     """
-    filled = ["v" + n[1:] for n in names]
+    counts = rows.agg(*[F.count(n).alias(n) for n in names]).first()
+    given = [n for n in names if counts[n]]
+    filled = ["v" + n[1:] for n in given]
     missing = ["m" + n[1:] for n in names]
     return Pipeline(stages=[
-        Imputer(inputCols=names, outputCols=filled, strategy="median"),
+        Imputer(inputCols=given, outputCols=filled, strategy="median"),
         VectorAssembler(inputCols=filled + missing, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=REG_PARAM,
                            elasticNetParam=ELASTIC_NET, maxIter=200)])
 
 
+def _fit(names: list[str], rows: DataFrame) -> PipelineModel:
+    return _pipeline(names, rows).fit(rows)
+
+
 def _probability(pred: DataFrame) -> DataFrame:
     return pred.select(K.CURR, "label",
                        vector_to_array("probability")[1].alias("probability"))
@@ -95,7 +102,7 @@ def out_of_fold_scores(frame: DataFrame, names: list[str], seed: int = 11,
                           .withColumn("_fold", fold_of(seed, folds)))
     parts = []
     for k in range(folds):
-        model = _pipeline(names, seed).fit(labeled.where(F.col("_fold") != k))
+        model = _fit(names, labeled.where(F.col("_fold") != k))
         parts.append(_probability(model.transform(labeled.where(F.col("_fold") == k))))
     return union_all(parts)
 
@@ -108,7 +115,7 @@ def area_under_roc(scores: DataFrame) -> float:
 
 def fit_full(frame: DataFrame, names: list[str], seed: int = 11) -> PipelineModel:
     labeled = frame.where(F.col("is_train") & F.col("label").isNotNull())
-    return _pipeline(names, seed).fit(labeled)
+    return _fit(names, labeled)
 
 
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def holdout_auc(frame: DataFrame, names: list[str], seed: int = 11) -> float:
     """AUC on a random fifth of the labeled rows, fitted on the rest."""
     labeled = materialize(frame.where(F.col("is_train") & F.col("label").isNotNull())
                           .withColumn("_fold", fold_of(seed + 1, 5)))
-    model = _pipeline(names, seed).fit(labeled.where(F.col("_fold") != 0))
+    model = _fit(names, labeled.where(F.col("_fold") != 0))
     return area_under_roc(_probability(model.transform(labeled.where(F.col("_fold") == 0))))
 
 

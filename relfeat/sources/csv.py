@@ -14,6 +14,7 @@ from a small table with one row per split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,15 +200,34 @@ def ingest_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
                ) -> tuple[DataFrame, DataFrame]:
     """(valid rows typed by ``schema``, invalid lines) of headed CSV files.
 
+    Columns are matched by the header's names, so their order in a file is
+    free; a header with other names than the schema's is an error.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for p in [path] if isinstance(path, str) else path:
+        by_header.setdefault(tuple(header_columns(spark, p, encoding)), []).append(p)
+    parts = []
+    for names, paths in by_header.items():
+        if sorted(names) != sorted(schema.names):
+            raise ValueError(f"{paths[0]} has the columns {list(names)}, not {schema.names}")
+        parts.append(_ingest(spark, paths, T.StructType([schema[n] for n in names]), encoding, tokens))
+    valid, invalid = zip(*parts, strict=True)
+    return (reduce(DataFrame.union, [v.select(*[col(n) for n in schema.names]) for v in valid]),
+            reduce(DataFrame.union, invalid))
+
+
+def _ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType, encoding: str,
+            tokens: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Valid rows and invalid lines of files whose columns stand in the schema's order.
+
     Files are read as text lines so every line keeps its file and 1-based
     line number (the header is line 1). A line is valid when its field count
     matches the header and every non-missing field parses as its column's
     type. Invalid lines are returned with file_path, line_number and the raw
     line text. Blank lines are neither.
     """
-    paths = [path] if isinstance(path, str) else list(path)
     lines = spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)) \
-        .text(paths)
+        .text(list(paths))
     lines = lines.select(F.col("value").alias("_line"),
                          F.col("_metadata.file_path").alias(FILE),
                          F.col("_metadata.file_block_start").alias(BLOCK),

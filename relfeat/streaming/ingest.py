@@ -11,6 +11,8 @@ output instead of adding rows twice.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,8 @@ def start_csv_folder_ingest(spark: SparkSession, folder: str, schema: T.StructTy
              .load(folder).select(F.col("_metadata.file_path").alias("file_path")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(r["file_path"] for r in batch.distinct().collect())
+        # File paths come URL-encoded, but readers take them as they are.
+        files = sorted(unquote(r["file_path"]) for r in batch.distinct().collect())
         if not files:
             return
         valid, invalid = ingest_csv(spark, files, schema, encoding)

@@ -48,13 +48,12 @@ def test_first_appearance_codes(spark):
 
 
 def test_large_dictionary_path(spark):
-    """Above the local limit the dictionary is numbered by a distributed sort."""
+    """The dictionary is numbered in order of first appearance by a distributed sort."""
     df = spark.range(3000).select(F.col("id").alias("pos"),
                                   F.concat(F.lit("v"), (2999 - F.col("id")).cast("string")).alias("c"))
     small = {r.value: r.code for r in category_dictionary(df, ["c"], ["pos"]).collect()}
-    big = {r.value: r.code for r in category_dictionary(df, ["c"], ["pos"], max_local=10).collect()}
-    assert small == big
-    assert big["v2999"] == 0 and big["v0"] == 2999
+    assert small == {f"v{2999 - i}": i for i in range(3000)}
+    assert small["v2999"] == 0 and small["v0"] == 2999
 
 
 def test_number_rows_across_partitions(spark):

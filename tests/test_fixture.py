@@ -115,8 +115,3 @@ def test_wide_join_rows(tables):
     assert two["AMT_I"] == 40.0
     sizes = {r["SK_ID_CURR"]: r["rows"] for r in K.wide_join_size(tables).collect()}
     assert sizes == counts
-
-
-def test_wide_join_guard(tables):
-    with pytest.raises(K.WideJoinTooLarge):
-        K.wide_join(tables, max_rows=10)
