@@ -37,12 +37,6 @@ def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if is_text(f) and f.name not in skip]
 
 
-def non_text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    """Every other column in schema order."""
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if not is_text(f) and f.name not in skip]
-
-
 def columns_by_type(df: DataFrame) -> list[tuple[str, int, bool]]:
     """(name, 1-based position, is_text) for every column, from the schema only."""
     return [(f.name, i + 1, is_text(f)) for i, f in enumerate(df.schema.fields)]

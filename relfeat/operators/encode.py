@@ -13,11 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.functions.expressions import col, quote, sql_ident, sql_indicator, sql_string
-from relfeat.operators.ordering import checked_broadcast, materialize, number_rows
-
-# Largest dictionary that is written into a plan as a literal code map.
-MAX_VOCABULARY = 10_000
+from relfeat.functions.expressions import col, sql_ident, sql_indicator, sql_string
+from relfeat.operators.ordering import number_rows, store
 
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,7 +35,7 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def collect_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct values per column, fetched to the driver with a cap.
+    """Sorted distinct values per column, fetched to the driver as the header of an output.
 
     Values sort by code point, which is also Spark's binary string order.
     """
@@ -150,45 +147,22 @@ def category_dictionary(df: DataFrame, columns: Sequence[str],
               .select("column_name", "value",
                       *[F.col(f"_first.{a}").alias(a) for a in order_fields]))
     numbered = number_rows(firsts, order_fields, ["column_name"], name="code")
-    return materialize(numbered.select("column_name", "value", "code"))
+    return store(numbered.select("column_name", "value", "code"))
 
 
-def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
-                max_literal: int = MAX_VOCABULARY) -> DataFrame:
+def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Replace each text column by its code from ``dictionary``; NULL or unknown is -1.
 
-    A dictionary of at most ``max_literal`` entries becomes literal maps in
-    one projection (no join at all). A larger one is joined per column, and
-    each per-column dictionary is broadcast only if its measured size allows.
+    The dictionary is joined once per column. It comes from storage, so Spark
+    knows its size and broadcasts it where that is small.
     """
-    if not columns:
-        return df
-    entries = dictionary.where(F.col("column_name").isin(list(columns)))
-    small = entries.limit(max_literal + 1).collect()
-    if len(small) <= max_literal:
-        maps: dict[str, dict[str, int]] = {c: {} for c in columns}
-        for r in small:
-            maps[r["column_name"]][r["value"]] = r["code"]
-        projections = []
-        for f in df.schema.fields:
-            name = sql_ident(f.name)
-            if f.name in maps and maps[f.name]:
-                pairs = ", ".join(f"{sql_string(v)}, {int(k)}L" for v, k in maps[f.name].items())
-                projections.append(
-                    f"coalesce(try_element_at(map({pairs}), {name}), -1L) AS {name}")
-            elif f.name in maps:
-                projections.append(f"-1L AS {name}")
-            else:
-                projections.append(name)
-        return df.selectExpr(*projections)
     out = df
-    for c in columns:
-        d = checked_broadcast(entries.where(F.col("column_name") == c)
-                              .select(F.col("value").alias("_v"), F.col("code").alias("_c")))
-        out = out.join(d, out[quote(c)] == d["_v"], "left")
-        out = out.select(*[F.coalesce(d["_c"], F.lit(-1).cast("bigint")).alias(n) if n == c
-                           else out[quote(n)] for n in df.columns])
-    return out
+    for i, c in enumerate(columns):
+        codes = dictionary.where(F.col("column_name") == c).selectExpr(f"value AS _v{i}", f"code AS _c{i}")
+        out = out.join(codes, col(c) == F.col(f"_v{i}"), "left")
+    place = {c: i for i, c in enumerate(columns)}
+    return out.selectExpr(*[f"coalesce(_c{place[n]}, -1L) AS {sql_ident(n)}" if n in place else sql_ident(n)
+                            for n in df.columns])
 
 
 def factorize(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]

@@ -19,11 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import col
-from relfeat.session import checkpoint_root
-
-# A side table is broadcast only when its row count, measured after it has
-# been materialised, stays below this bound.
-BROADCAST_MAX_ROWS = 2_000_000
+from relfeat.session import checkpoint_root, new_shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -37,16 +33,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a side table, count it and broadcast it only if small.
+def store(df: DataFrame) -> DataFrame:
+    """Write a side table as Parquet below the shared checkpoint folder and read it again.
 
-    Returns the materialised table, hinted for broadcast when its measured
-    size is within ``max_rows``; otherwise the join planner shuffles it.
+    Spark then knows its size in bytes, and by ``spark.sql.autoBroadcastJoinThreshold``
+    broadcasts it or shuffles both sides of a join.
     """
-    df = materialize(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = new_shared_dir(df.sparkSession, "side_table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
@@ -70,7 +65,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
         Window.unboundedPreceding, -1)
     stats = stats.select("_p", *groups, "_first",
                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    stats = checked_broadcast(stats)
+    stats = store(stats)
     cond = [F.col("_part") == F.col("_p")] + [
         col(c).eqNullSafe(F.col(g)) for c, g in zip(partition_by, groups)]
     out = tagged.join(stats, cond, "inner")
@@ -114,7 +109,7 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
             F.lit(0)).alias("_foff"))
         stats = stats.join(files, stats[file_key] == files["_fk"]).select(
             *keys, "_first", (F.col("_foff") + F.col("_within")).alias("_offset"))
-    stats = checked_broadcast(stats)
+    stats = store(stats)
     out = df.join(stats, [col(c) == F.col(k) for c, k in zip(split_cols, keys)], "inner")
     return out.select(*[col(c) for c in df.columns],
                       (F.col("_offset") + col(seq_col) - F.col("_first")).alias(name))

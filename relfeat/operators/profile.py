@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import col, exprs, is_text, sql_ident, sql_string
+from relfeat.operators.ordering import store
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -58,17 +59,31 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
                                              F.col("nulls") / F.col("rows"))))
 
 
-def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, rows, distinct_rows, repeated_rows), NULL equal to NULL.
+def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, rows, distinct_rows, repeated_rows) of each table, NULL equal to NULL.
 
-    One shuffle: rows are grouped on all columns, with map-side combining, and
-    the group sizes are summed.
+    Only a 64-bit hash of each row is shuffled. Rows whose hash repeats are
+    then compared in full.
     """
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                      F.count(F.lit(1)).alias("distinct_rows")).select(
-        F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
+    def row_hash(df: DataFrame) -> Column:
+        return F.xxhash64(*[col(c) for c in df.columns])
+
+    hashes = union_all([df.select(F.lit(n).alias("table_name"), row_hash(df).alias("_hash"))
+                        for n, df in tables.items()])
+    repeated = store(hashes.groupBy("table_name", "_hash").agg(F.count("*").alias("_n"))
+                     .where("_n > 1").select("table_name", "_hash"))
+    parts = []
+    for name, df in tables.items():
+        again = df.join(repeated.where(F.col("table_name") == name).select("_hash"),
+                        row_hash(df) == F.col("_hash"), "left_semi")
+        groups = again.groupBy(*[col(c) for c in df.columns]).agg(F.count("*").alias("_n"))
+        zero = F.lit(0).cast("bigint")
+        parts += [df.agg(F.count("*").alias("rows"), zero.alias("repeated")),
+                  groups.agg(zero.alias("rows"), F.coalesce(F.sum(F.col("_n") - 1), zero).alias("repeated"))]
+        parts[-2:] = [p.select(F.lit(name).alias("table_name"), "rows", "repeated") for p in parts[-2:]]
+    return union_all(parts).groupBy("table_name").agg(
+        F.sum("rows").alias("rows"), (F.sum("rows") - F.sum("repeated")).alias("distinct_rows"),
+        F.sum("repeated").alias("repeated_rows"))
 
 
 def distinct_estimates(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:

@@ -77,12 +77,6 @@ def group_mean(df: DataFrame, key: str, exclude: Sequence[str] = ()) -> DataFram
     return df.where(col(key).isNotNull()).groupBy(col(key)).agg(*aggs)
 
 
-def group_size(df: DataFrame, key: str, name: str = "count") -> DataFrame:
-    """Rows per non-null key value."""
-    return (df.where(col(key).isNotNull()).groupBy(col(key))
-            .agg(F.count(F.lit(1)).alias(name)))
-
-
 def with_group_count(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Every row plus its key's count of non-null ``column``; NULL for a NULL key.
 

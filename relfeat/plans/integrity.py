@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.operators.ordering import checked_broadcast, materialize
+from relfeat.operators.ordering import materialize, store
 from relfeat.operators.profile import union_all
 from relfeat.plans import credit as K
 
@@ -39,30 +39,26 @@ def parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> Da
     return keys.where(F.col("_k").isNotNull()).distinct()
 
 
-def flagged_keys(tables: Mapping[str, DataFrame], child: str, column: str, parent: str
-                 ) -> DataFrame:
-    """(_k, _rows, _found): each child key with its row count and whether the parent has it."""
-    per_key = (tables[child].groupBy(F.col(column).alias("_k"))
-               .agg(F.count(F.lit(1)).alias("_rows")))
-    return per_key.join(parent_keys(tables, parent, column).select(
-        "_k", F.lit(True).alias("_found")), "_k", "left")
-
-
 def key_integrity(tables: Mapping[str, DataFrame], quarantine_dir: str | None = None
                   ) -> DataFrame:
     """(link, child_rows, null_rows, orphan_rows, orphan_keys), one row per link.
 
-    Per link the child table is aggregated per key once and the per-key table
-    (far smaller than the child table) is materialised; the report and the
-    orphan key set both read it. With ``quarantine_dir`` the orphan child
-    rows of each link are written to ``quarantine_dir/<child>.<column>``:
-    the orphan keys are broadcast when their measured count allows,
-    otherwise the semi-join shuffles and adaptive execution splits hot keys.
+    Each parent's keys are stored once. Each child table is counted once per
+    combination of its keys, and all its links are checked on these counts.
+    With ``quarantine_dir`` the orphan child rows of each link are written to
+    ``quarantine_dir/<child>.<column>``; only links with orphans read the
+    child table again.
     """
+    parents = {parent: materialize(parent_keys(tables, parent, column).withColumn("_found", F.lit(True)))
+               for _, column, parent in LINKS}
+    counted = {}
+    for child in dict.fromkeys(child for child, _, _ in LINKS):
+        keys = [column for name, column, _ in LINKS if name == child]
+        counted[child] = materialize(tables[child].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
     parts = []
     for child, column, parent in LINKS:
-        link = f"{child}.{column}->{parent}"
-        flagged = materialize(flagged_keys(tables, child, column, parent))
+        flagged = materialize(counted[child].groupBy(F.col(column).alias("_k")).agg(F.sum("_rows").alias("_rows"))
+                              .join(parents[parent], "_k", "left"))
         orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
         parts.append(flagged.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
@@ -71,10 +67,11 @@ def key_integrity(tables: Mapping[str, DataFrame], quarantine_dir: str | None =
             F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0))
             .cast("bigint").alias("orphan_rows"),
             F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"))
-            .select(F.lit(link).alias("link"), "*"))
+            .select(F.lit(f"{child}.{column}->{parent}").alias("link"), "*"))
         if quarantine_dir is not None:
-            keys = checked_broadcast(flagged.where(orphan).select("_k"))
-            rows = tables[child].join(keys, F.col(column) == F.col("_k"), "left_semi")
+            orphans = flagged.where(orphan).select("_k")
+            rows = (tables[child].limit(0) if orphans.isEmpty() else
+                    tables[child].join(store(orphans), F.col(column) == F.col("_k"), "left_semi"))
             rows.write.mode("overwrite").parquet(f"{quarantine_dir}/{child}.{column}")
     return union_all(parts)
 

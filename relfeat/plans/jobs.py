@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relfeat.functions.expressions import is_text
@@ -157,9 +157,17 @@ def drop_pos_cash_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_installments(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The first n instalment rows in file order (an ordered limit, n rows per task)."""
-    df = read_table_in_file_order(spark, data_dir, K.INSTALLMENTS)
-    return without_order(df.orderBy(*FILE_ORDER).limit(n))
+    """The first n instalment rows in file order.
+
+    Row counts come from the files' footers; only the first files, until they
+    hold n rows, are read.
+    """
+    df = read_table(spark, data_dir, K.INSTALLMENTS)
+    sizes = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("file")) - F.col("rows")
+    first = [r["file"] for r in sizes.withColumn("before", before).where(F.col("before") < n).select("file").collect()]
+    rows = df.where(F.col("_metadata.file_path").isin(first) & (F.col("_metadata.row_index") < n))
+    return rows.orderBy("_metadata.file_path", "_metadata.row_index").limit(n)
 
 
 def factorize_previous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,15 +218,6 @@ def narrow_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def narrow_bureau_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type chosen for every bureau column."""
-    df = read_table(spark, data_dir, K.BUREAU)
-    _, chosen = N.narrow_table(df)
-    rows = [(f.name, f.dataType.simpleString(), chosen.get(f.name, (None, f.dataType.simpleString()))[1])
-            for f in df.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, source_type string, narrow_type string")
-
-
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in K.ALL_TABLES:
@@ -322,8 +321,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.union_all([P.repeated_rows(read_table(spark, data_dir, n), n)
-                        for n in K.ALL_TABLES])
+    return P.repeated_rows(_tables(spark, data_dir, K.ALL_TABLES))
 
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,11 +461,21 @@ def previous_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot(prev, C.text_columns(prev))
 
 
-def credits_with_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bureau credits with their monthly summary attached; clashing names get ``_bur_bal``."""
-    t = _tables(spark, data_dir, [K.BUREAU, K.BUREAU_BALANCE])
-    return left_join(t[K.BUREAU], K.bureau_balance_rollup(t[K.BUREAU_BALANCE]), K.BUREAU_ID,
-                     suffixes=("", "_bur_bal"))
+def card_months_with_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card months with the application that opened the card.
+
+    Both tables have an applicant and a contract status; those of the
+    application are suffixed ``_application``.
+    """
+    t = _tables(spark, data_dir, [K.CREDIT_CARD, K.PREVIOUS])
+    return left_join(t[K.CREDIT_CARD], t[K.PREVIOUS], K.PREV, suffixes=("", "_application"))
+
+
+def instalments_with_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments with days late and amount unpaid appended; NULL where no payment is known."""
+    return C.append_columns(read_table(spark, data_dir, K.INSTALLMENTS), [
+        (F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")).alias("DAYS_LATE"),
+        (F.col("AMT_INSTALMENT") - F.col("AMT_PAYMENT")).alias("AMT_UNPAID")])
 
 
 def applications_with_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -318,3 +318,43 @@ CATEGORY_SHARES_SQL = "SELECT SK_ID_CURR, " + ", ".join(
     f"avg((NAME_CONTRACT_STATUS IS NOT DISTINCT FROM {_s(v)})::int)::double"
     f" AS {_q('pos_cash_name_contract_status__' + v)}" for v in POS_CASH_STATUS_VALUES
 ) + " FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"
+
+_APPLICANT_TABLES = ("bureau", "previous_application", "pos_cash_balance", "credit_card_balance")
+
+APPLICANT_CATEGORY_PROFILE_SQL = _union([
+    f"SELECT SK_ID_CURR, {_s(t)} AS table_name, {_s(c)} AS column_name, {_q(c)} AS value,"
+    f" count(*) / any_value(n) AS share FROM (SELECT *, count(*) OVER (PARTITION BY SK_ID_CURR) AS n FROM {t})"
+    f" WHERE SK_ID_CURR IS NOT NULL AND {_q(c)} IS NOT NULL GROUP BY SK_ID_CURR, {_q(c)}"
+    for t in _APPLICANT_TABLES for c, ty in columns_of(t) if ty == "string"] + [
+    "SELECT SK_ID_CURR, 'bureau_balance', 'STATUS', v.STATUS, sum(coalesce(s.n, 0) / c.n) / count(*) AS share"
+    " FROM (SELECT DISTINCT SK_ID_CURR, SK_ID_BUREAU FROM bureau WHERE SK_ID_CURR IS NOT NULL) b"
+    " JOIN (SELECT SK_ID_BUREAU, count(*) AS n FROM bureau_balance GROUP BY 1) c USING (SK_ID_BUREAU)"
+    " CROSS JOIN (SELECT DISTINCT STATUS FROM bureau_balance WHERE STATUS IS NOT NULL) v"
+    " LEFT JOIN (SELECT SK_ID_BUREAU, STATUS, count(*) AS n FROM bureau_balance GROUP BY 1, 2) s"
+    " ON s.SK_ID_BUREAU = b.SK_ID_BUREAU AND s.STATUS = v.STATUS"
+    " GROUP BY SK_ID_CURR, v.STATUS HAVING sum(coalesce(s.n, 0)) > 0"])
+
+CATEGORY_DEFAULT_RATES_SQL = _union([
+    f"SELECT {_s(t)} AS table_name, {_s(c)} AS column_name, h.{_q(c)} AS value,"
+    " count(DISTINCT a.SK_ID_CURR) AS applicants,"
+    " count(DISTINCT a.SK_ID_CURR) FILTER (WHERE a.TARGET = 1) AS defaults,"
+    " count(DISTINCT a.SK_ID_CURR) FILTER (WHERE a.TARGET = 1) / count(DISTINCT a.SK_ID_CURR) AS default_rate"
+    f" FROM {source} h JOIN application_train a ON a.SK_ID_CURR = h.SK_ID_CURR"
+    f" WHERE h.{_q(c)} IS NOT NULL GROUP BY h.{_q(c)}"
+    for t, source in [*((t, t) for t in ("application_train", *_APPLICANT_TABLES)),
+                      ("bureau_balance", "(SELECT SK_ID_CURR, STATUS FROM bureau_balance JOIN bureau USING (SK_ID_BUREAU))")]
+    for c, ty in columns_of(t) if ty == "string"])
+
+BUREAU_BALANCE_LATEST_SQL = (
+    "SELECT SK_ID_BUREAU, MONTHS_BALANCE, STATUS FROM (SELECT *, row_number() OVER () AS n FROM bureau_balance)"
+    " QUALIFY MONTHS_BALANCE IS NULL OR row_number() OVER (PARTITION BY SK_ID_BUREAU, MONTHS_BALANCE ORDER BY n DESC) = 1")
+
+APPEND_COLUMNS_SQL = (
+    "SELECT *, DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT AS DAYS_LATE, AMT_INSTALMENT - AMT_PAYMENT AS AMT_UNPAID"
+    " FROM installments_payments")
+
+JOIN_SUFFIXES_SQL = (
+    "SELECT c.*, " + ", ".join(
+        f"p.{_q(c)} AS {_q(c + '_application' if c in dict(columns_of('credit_card_balance')) else c)}"
+        for c, _ in columns_of("previous_application") if c != "SK_ID_PREV")
+    + " FROM credit_card_balance c LEFT JOIN previous_application p ON c.SK_ID_PREV = p.SK_ID_PREV")

@@ -6,8 +6,6 @@ are lazy; Catalyst pushes projections and filters into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +37,6 @@ def read_table_in_file_order(spark: SparkSession, data_dir: str, name: str) -> D
                      F.col("_metadata.row_index").alias(POS_COL))
 
 
-def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """One lazy reader per named table."""
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def without_order(df: DataFrame) -> DataFrame:
     """Drop the hidden file-order columns if present."""
     return df.drop(*[c for c in FILE_ORDER if c in df.columns])

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from relfeat.plans import jobs
+from relfeat.plans import categories, jobs
 from relfeat.plans import reference_sql as R
 from tests.sql_compare import compare, duck
 
@@ -47,6 +47,11 @@ CASES = {
     "select_columns": (jobs.monthly_counted_columns, R.SELECT_COLUMNS_SQL),
     "left_join": (jobs.applications_with_credits, R.LEFT_JOIN_SQL),
     "category_shares": (jobs.contract_status_shares, R.CATEGORY_SHARES_SQL),
+    "append_columns": (jobs.instalments_with_arrears, R.APPEND_COLUMNS_SQL),
+    "join_suffixes": (jobs.card_months_with_applications, R.JOIN_SUFFIXES_SQL),
+    "applicant_category_profile": (categories.applicant_category_profile, R.APPLICANT_CATEGORY_PROFILE_SQL),
+    "category_default_rates": (categories.category_default_rates, R.CATEGORY_DEFAULT_RATES_SQL),
+    "bureau_balance_latest": (categories.latest_monthly_statuses, R.BUREAU_BALANCE_LATEST_SQL),
 }
 ORDERED = {"label_distribution", "head_rows"}
 
