@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from relfeat.functions.expressions import col, sql_ident, sql_indicator, sql_string
 from relfeat.operators.ordering import number_rows, store
 
+# Largest dictionary that is written into a plan as a literal code map.
+MAX_VOCABULARY = 10_000
+
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, rows) for every distinct non-null value.
@@ -150,12 +153,34 @@ def category_dictionary(df: DataFrame, columns: Sequence[str],
     return store(numbered.select("column_name", "value", "code"))
 
 
-def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+def apply_codes(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
+                max_literal: int = MAX_VOCABULARY) -> DataFrame:
     """Replace each text column by its code from ``dictionary``; NULL or unknown is -1.
 
-    The dictionary is joined once per column. It comes from storage, so Spark
-    knows its size and broadcasts it where that is small.
+    A dictionary of at most ``max_literal`` entries becomes literal maps in
+    one projection, which spares the table a shuffle per column. A larger one
+    is joined per column; Spark broadcasts it if its stored size allows.
     """
+    if not columns:
+        return df
+    entries = dictionary.where(F.col("column_name").isin(list(columns)))
+    small = entries.limit(max_literal + 1).collect()
+    if len(small) <= max_literal:
+        maps: dict[str, dict[str, int]] = {c: {} for c in columns}
+        for r in small:
+            maps[r["column_name"]][r["value"]] = r["code"]
+        projections = []
+        for f in df.schema.fields:
+            name = sql_ident(f.name)
+            if f.name in maps and maps[f.name]:
+                pairs = ", ".join(f"{sql_string(v)}, {int(k)}L" for v, k in maps[f.name].items())
+                projections.append(
+                    f"coalesce(try_element_at(map({pairs}), {name}), -1L) AS {name}")
+            elif f.name in maps:
+                projections.append(f"-1L AS {name}")
+            else:
+                projections.append(name)
+        return df.selectExpr(*projections)
     out = df
     for i, c in enumerate(columns):
         codes = dictionary.where(F.col("column_name") == c).selectExpr(f"value AS _v{i}", f"code AS _c{i}")

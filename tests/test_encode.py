@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from relfeat.operators.encode import category_dictionary, factorize, one_hot
+from relfeat.operators.encode import apply_codes, category_dictionary, factorize, one_hot
 from relfeat.operators.ordering import number_rows
 from relfeat.operators.rollup import rollup
 
@@ -63,3 +63,11 @@ def test_number_rows_across_partitions(spark):
     for g in range(3):
         xs = sorted((r.x, r.n) for r in out if r.g == g)
         assert [n for _, n in xs] == list(range(len(xs)))
+
+
+def test_joined_codes_equal_literal_codes(spark):
+    df = spark.createDataFrame([("a", "x y", 1), ("b", None, 2), ("new", "z", 3), ("a", "x y", 1)], "p string, `q r` string, n int")
+    codes = spark.createDataFrame([("p", "a", 0), ("p", "b", 1), ("q r", "x y", 0)], "column_name string, value string, code long")
+    literal, joined = (apply_codes(df, ["p", "q r"], codes, max_literal=n) for n in (10, 0))
+    assert joined.columns == df.columns
+    assert sorted(joined.collect()) == sorted(literal.collect()) == [(-1, -1, 3), (0, 0, 1), (0, 0, 1), (1, -1, 2)]
