@@ -89,9 +89,15 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
     scan may find other splits. The scan is therefore stored once, and rows
     and offsets both come from there.
     """
-    df = materialize(df)
+    stored = materialize(df)
+    return positions_in_scan(stored, stored, split_cols, seq_col, name, group_cols)
+
+
+def positions_in_scan(rows: DataFrame, scan: DataFrame, split_cols: Sequence[str], seq_col: str,
+                      name: str = "position", group_cols: Sequence[str] = ()) -> DataFrame:
+    """Like ``positions_in_file_order``, for some ``rows`` of a ``scan`` that is stored already."""
     keys = [f"_k{i}" for i in range(len(split_cols))]
-    stats = df.groupBy(*[col(c).alias(k) for c, k in zip(split_cols, keys)]).agg(
+    stats = scan.groupBy(*[col(c).alias(k) for c, k in zip(split_cols, keys)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(seq_col).alias("_first"))
     file_key, rest = keys[0], keys[1:]
     # Offset of each split inside its file: a window per file over its splits.
@@ -110,6 +116,6 @@ def positions_in_file_order(df: DataFrame, split_cols: Sequence[str], seq_col: s
         stats = stats.join(files, stats[file_key] == files["_fk"]).select(
             *keys, "_first", (F.col("_foff") + F.col("_within")).alias("_offset"))
     stats = store(stats)
-    out = df.join(stats, [col(c) == F.col(k) for c, k in zip(split_cols, keys)], "inner")
-    return out.select(*[col(c) for c in df.columns],
+    out = rows.join(stats, [col(c) == F.col(k) for c, k in zip(split_cols, keys)], "inner")
+    return out.select(*[col(c) for c in rows.columns],
                       (F.col("_offset") + col(seq_col) - F.col("_first")).alias(name))

@@ -100,18 +100,22 @@ def development_feature_matrix(spark: SparkSession, csv_dir: str, fraction: floa
 
 
 def ingest_table(spark: SparkSession, path: str, table: str, out_dir: str,
-                 quarantine_dir: str, encoding: str = "UTF-8") -> dict[str, int]:
+                 quarantine_dir: str, report_dir: str, encoding: str = "UTF-8") -> dict[str, int]:
     """Ingest CSV files of ``table`` with its declared schema.
 
-    Valid rows are written as Parquet to ``out_dir``; invalid lines with file
-    name and line number to ``quarantine_dir``. Returns the counts of both,
-    read back from what was written.
+    Valid rows are written as Parquet to ``out_dir``, invalid lines with file
+    name and line number to ``quarantine_dir``, and the counts of both to
+    ``report_dir`` (one row: table_name, valid, quarantined). None of these
+    folders may exist. Returns the counts.
     """
     valid, invalid = S.ingest_csv(spark, path, struct_of(table), encoding)
-    valid.write.mode("overwrite").parquet(out_dir)
-    invalid.write.mode("overwrite").parquet(quarantine_dir)
-    return {"valid": spark.read.parquet(out_dir).count(),
-            "quarantined": spark.read.parquet(quarantine_dir).count()}
+    valid.write.parquet(out_dir)
+    invalid.write.parquet(quarantine_dir)
+    counts = {"valid": spark.read.parquet(out_dir).count(),
+              "quarantined": spark.read.parquet(quarantine_dir).count()}
+    spark.createDataFrame([(table, *counts.values())], "table_name string, valid bigint, quarantined bigint") \
+        .write.parquet(report_dir)
+    return counts
 
 
 def line_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -72,7 +72,7 @@ def key_integrity(tables: Mapping[str, DataFrame], quarantine_dir: str | None =
             orphans = flagged.where(orphan).select("_k")
             rows = (tables[child].limit(0) if orphans.isEmpty() else
                     tables[child].join(store(orphans), F.col(column) == F.col("_k"), "left_semi"))
-            rows.write.mode("overwrite").parquet(f"{quarantine_dir}/{child}.{column}")
+            rows.write.parquet(f"{quarantine_dir}/{child}.{column}")
     return union_all(parts)
 
 

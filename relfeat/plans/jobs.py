@@ -183,7 +183,7 @@ def application_dictionary(spark: SparkSession, data_dir: str,
     df = read_table_in_file_order(spark, data_dir, K.APPLICATION_TRAIN)
     d = category_dictionary(df, C.text_columns(df, exclude=FILE_ORDER), FILE_ORDER)
     path = out_dir or new_shared_dir(spark, "category_dictionary")
-    d.write.mode("overwrite").parquet(path)
+    d.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -242,11 +242,11 @@ def compact_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for name in tables:
         df = read_table(spark, data_dir, name)
         narrowed, chosen = N.narrow_table(df)
-        narrowed.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+        narrowed.write.parquet(f"{root}/{name}.parquet")
         rows += [(name, c, src, dst) for c, (src, dst) in chosen.items()]
     types = spark.createDataFrame(
         rows, "table_name string, column_name string, source_type string, narrow_type string")
-    types.write.mode("overwrite").parquet(f"{root}/_narrow_types.parquet")
+    types.write.parquet(f"{root}/_narrow_types.parquet")
     return spark.read.parquet(f"{root}/_narrow_types.parquet")
 
 
@@ -428,8 +428,8 @@ def applicant_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     root = out_dir or new_shared_dir(spark, "applicant_sample")
     ids, sampled = sample_applicants(_hierarchy(spark, data_dir), fraction, seed)
     for name, df in sampled.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
-    ids.write.mode("overwrite").parquet(f"{root}/_applicants.parquet")
+        df.write.parquet(f"{root}/{name}.parquet")
+    ids.write.parquet(f"{root}/_applicants.parquet")
     written = _hierarchy(spark, root)
     counts = child_counts(written).drop("in_application", "distinct_loans")
     kept = spark.read.parquet(f"{root}/_applicants.parquet")

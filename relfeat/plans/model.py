@@ -148,7 +148,7 @@ def train_default_model(spark, data_dir: str, out_dir: str | None = None,
     auc = area_under_roc(scores)
     fit_full(frame, names, seed).write().overwrite().save(f"{root}/model")
     spark.createDataFrame([(auc, FOLDS)], "out_of_fold_auc double, folds int") \
-        .write.mode("overwrite").parquet(f"{root}/report")
+        .write.parquet(f"{root}/report")
     return scores.select(K.CURR, "probability")
 
 
@@ -166,9 +166,9 @@ def score_submission(spark, data_dir: str, out_dir: str | None = None,
     frame = materialize(frame)
     model = fit_full(frame, names, seed)
     submission = materialize(score(model, frame))
-    submission.write.mode("overwrite").option("header", "true").csv(f"{root}/submission")
+    submission.write.option("header", "true").csv(f"{root}/submission")
     spark.createDataFrame([(holdout_auc(frame, names, seed),)], "holdout_auc double") \
-        .write.mode("overwrite").parquet(f"{root}/report")
+        .write.parquet(f"{root}/report")
     return submission
 
 

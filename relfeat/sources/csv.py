@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relfeat.functions.expressions import col, exprs, sql_ident, sql_string
-from relfeat.operators.ordering import materialize, positions_in_file_order
+from relfeat.operators.ordering import materialize, positions_in_file_order, positions_in_scan, store
 
 # Field values read as missing: the empty field and the default NA tokens of
 # the pandas CSV reader.
@@ -220,39 +220,36 @@ def _ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType, enc
             tokens: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Valid rows and invalid lines of files whose columns stand in the schema's order.
 
-    Files are read as text lines so every line keeps its file and 1-based
+    Files are read as text lines, so every line keeps its file and 1-based
     line number (the header is line 1). A line is valid when its field count
     matches the header and every non-missing field parses as its column's
     type. Invalid lines are returned with file_path, line_number and the raw
-    line text. Blank lines are neither.
+    line text. Blank lines are neither. Every line is parsed once and stored
+    with its outcome; only invalid lines are numbered.
     """
-    lines = spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)) \
-        .text(list(paths))
-    lines = lines.select(F.col("value").alias("_line"),
-                         F.col("_metadata.file_path").alias(FILE),
-                         F.col("_metadata.file_block_start").alias(BLOCK),
-                         F.monotonically_increasing_id().alias(SEQ))
-    numbered = positions_in_file_order(lines, [FILE, BLOCK], SEQ, name=POSITION,
-                                       group_cols=[FILE])
-    body = numbered.where((F.col(POSITION) > 0) & (F.length(F.col("_line")) > 0))
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + ", `_bad` string"
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
     opts["columnNameOfCorruptRecord"] = "_bad"
-    text = F.regexp_replace(F.col("_line"), "\r$", "")
+    lines = (spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)).text(list(paths))
+             .select(F.regexp_replace("value", "\r$", "").alias("_line"),
+                     F.col("_metadata.file_path").alias(FILE),
+                     F.col("_metadata.file_block_start").alias(BLOCK),
+                     F.monotonically_increasing_id().alias(SEQ)))
     # ``inline`` (a generator) keeps the parse in its own operator, so the
     # checks below reuse its output instead of re-parsing the line per field.
-    parsed = body.select(F.col(FILE).alias("file_path"), (F.col(POSITION) + 1).alias("line_number"),
-                         text.alias("line"),
-                         F.inline(F.array(F.from_csv(text, text_schema, opts))))
-    fields = [null_tokens(col(f.name), tokens) for f in schema.fields]
-    ok = F.col("_bad").isNull()
-    for f, v in zip(schema.fields, fields):
-        t = f.dataType.simpleString()
-        ok = ok & (v.isNull() | typed_value(v, t).isNotNull())
-    checked = parsed.select("file_path", "line_number", "line", ok.alias("_ok"),
-                            *[v.alias(f.name) for f, v in zip(schema.fields, fields)])
-    valid = checked.where(F.col("_ok")).select(
-        *[typed_value(col(f.name), f.dataType.simpleString()).alias(f.name)
-          for f in schema.fields])
-    invalid = checked.where(~F.col("_ok")).select("file_path", "line_number", "line")
-    return valid, invalid
+    parsed = lines.select("*", F.inline(F.array(F.from_csv("_line", text_schema, opts))))
+    ok, row = F.col("_bad").isNull(), []
+    for f in schema.fields:
+        field = null_tokens(col(f.name), tokens)
+        value = typed_value(field, f.dataType.simpleString())
+        ok = ok & (field.isNull() | value.isNotNull())
+        row.append(value.alias(f.name))
+    checked = store(parsed.select(FILE, BLOCK, SEQ, F.when(F.length("_line") > 0, ok).alias("_ok"),
+                                  F.when(~ok, F.col("_line")).alias("_line"), F.struct(*row).alias("_row")))
+    headers = store(checked.where(F.col(BLOCK) == 0).groupBy(FILE).agg(F.min(SEQ).alias("_header")))
+    body = checked.join(headers.select("_header"), F.col(SEQ) == F.col("_header"), "left_anti")
+    invalid = positions_in_scan(body.where("not _ok").select(FILE, BLOCK, SEQ, "_line"), checked, [FILE, BLOCK], SEQ,
+                                name=POSITION, group_cols=[FILE])
+    return (body.where("_ok").select("_row.*"),
+            invalid.select(F.col(FILE).alias("file_path"), (F.col(POSITION) + 1).alias("line_number"),
+                           F.col("_line").alias("line")))

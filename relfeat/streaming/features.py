@@ -21,6 +21,7 @@ from relfeat.operators.rollup import rollup
 from relfeat.plans import credit as K
 from relfeat.plans.schemas import struct_of
 from relfeat.streaming import rollups as R
+from relfeat.streaming.batches import read_batches
 
 STREAMED_ROLLUPS = {
     K.BUREAU_BALANCE: R.BUREAU_BALANCE_SPEC,
@@ -52,8 +53,9 @@ def refresh(spark: SparkSession, applications: DataFrame, out_dir: str) -> DataF
     ``applications`` carries its file order (``_file``, ``_pos``), as the
     batch matrix expects.
     """
-    results = {t: spark.read.parquet(f"{out_dir}/{t}/result") for t in STREAMED_ROLLUPS}
-    bureau = R.read_landed(spark, f"{out_dir}/{K.BUREAU}/rows", struct_of(K.BUREAU))
+    results = {t: R.read_rollup(spark, f"{out_dir}/{t}/result", spec, struct_of(t))
+               for t, spec in STREAMED_ROLLUPS.items()}
+    bureau = read_batches(spark, f"{out_dir}/{K.BUREAU}/rows", struct_of(K.BUREAU))
     encoded = K.bureau_encoded(bureau)
     full = left_join(encoded, results[K.BUREAU_BALANCE], K.BUREAU_ID, suffixes=("", "_bur_bal"))
     bureau_rollup = rollup(full, K.CURR, count=("count_bureau_per_curr", K.BUREAU_ID),

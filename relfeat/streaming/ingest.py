@@ -4,48 +4,40 @@ The file stream source records every file it has taken in its checkpoint, so
 a file is ingested once: a restart resumes after the last committed batch,
 and a file dropped again under a name already seen is ignored. Each
 micro-batch runs the batch ingest over its new files (declared schema,
-invalid lines quarantined with file name and line number) and writes both
-outputs to folders named by batch id, so a replayed batch overwrites its own
-output instead of adding rows twice.
+invalid lines quarantined with file name and line number). ``read_batches``
+reads both outputs; a replayed batch counts once.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from relfeat.sources.csv import ingest_csv
+from relfeat.streaming.batches import write_batch
+
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
+QUARANTINE = "file_path string, line_number bigint, line string"
 
 
 def start_csv_folder_ingest(spark: SparkSession, folder: str, schema: T.StructType,
                             table_dir: str, quarantine_dir: str, checkpoint_dir: str,
                             files_per_trigger: int = 1, encoding: str = "UTF-8",
                             available_now: bool = True) -> StreamingQuery:
-    names = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
-             .load(folder).select(F.col("_metadata.file_path").alias("file_path")))
+    """Start the ingest: valid rows go to ``table_dir``, invalid lines (``QUARANTINE``) to ``quarantine_dir``."""
+    # Only names are asked for, so this source does not read the files' content.
+    names = (spark.readStream.format("binaryFile").schema(FILES).option("maxFilesPerTrigger", files_per_trigger)
+             .load(folder).select("path"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # File paths come URL-encoded, but readers take them as they are.
-        files = sorted(unquote(r["file_path"]) for r in batch.distinct().collect())
+        files = sorted(r["path"] for r in batch.collect())
         if not files:
             return
         valid, invalid = ingest_csv(spark, files, schema, encoding)
-        valid.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-        invalid.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        write_batch(valid, table_dir, batch_id)
+        write_batch(invalid, quarantine_dir, batch_id)
 
     writer = names.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """Everything the stream has written below ``root`` (its batch folders)."""
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(f"{root}/batch=*")
-    return df.drop("batch")

@@ -1,21 +1,21 @@
 """Rollups kept current while child rows arrive as a stream.
 
-A streamed rollup keeps one long-form state: per key, one row per numeric
-column (sum and count of its values), one per category value (its rows), one
-for the counted column and one for all rows. That is a single Structured
-Streaming aggregation, so Spark's state store and checkpoint make it exactly
-once and restartable. After every micro-batch the complete state is turned
-into the wide rollup (means, shares, count) with the same names and NULL rules
-as the batch rollup, and the result table is overwritten, so a replayed batch
-writes the same result again.
-
-Category values are read from the state itself, so a value first seen late
+Each micro-batch is summed up on its own, in long form: per key, one row per
+numeric column (sum and count of its values), one per category value (its
+rows), one for the counted column and one for all rows. Only these partial
+sums are written, so a batch costs what its own rows cost, however many keys
+came before. ``read_rollup`` adds the partial sums and turns them into the wide
+rollup (means, shares, count) with the same names and NULL rules as the batch
+rollup. Progress is kept in the stream's checkpoint, and a replayed batch counts
+once.
+
+Category values are read from the partial sums, so a value first seen late
 adds its share column for every key (0 where the key has no such rows).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from relfeat.functions.expressions import col, is_numeric, is_text, missing_as_null
 from relfeat.operators.encode import one_hot_exprs, order_values
 from relfeat.plans import credit as K
+from relfeat.streaming.batches import read_batches, write_batch
 
 NUM, CAT, COUNT, ROWS = "num", "cat", "count", "rows"
+PARTIAL_COLUMNS = "kind string, column string, value string, total double, n bigint"
 
 
 @dataclass(frozen=True)
@@ -73,8 +75,8 @@ def _numeric(spec: RollupSpec, schema: T.StructType, cats) -> list[T.StructField
     return [f for f in schema.fields if f.name not in skip and is_numeric(f)]
 
 
-def long_state(rows: DataFrame, spec: RollupSpec) -> DataFrame:
-    """The aggregation kept as streaming state: (key, kind, column, value, total, n)."""
+def partial_sums(rows: DataFrame, spec: RollupSpec) -> DataFrame:
+    """What a rollup needs to know about some of its rows: (key, kind, column, value, total, n)."""
     cats = _categories(spec, rows.schema)
     nums = _numeric(spec, rows.schema, cats)
     parts: list[Column] = []
@@ -102,12 +104,13 @@ def long_state(rows: DataFrame, spec: RollupSpec) -> DataFrame:
             .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
 
 
-def rollup_from_state(state: DataFrame, spec: RollupSpec, schema: T.StructType,
-                      key_type: T.DataType = T.LongType()) -> DataFrame:
-    """The wide rollup from a snapshot of the long state (a batch job).
+def read_rollup(spark: SparkSession, result_dir: str, spec: RollupSpec, schema: T.StructType) -> DataFrame:
+    """The rollup of every row the stream has processed so far; ``schema`` is that of the rows.
 
     Only the vocabulary of the category columns reaches the driver.
     """
+    key_type = schema[spec.key].dataType
+    state = read_batches(spark, result_dir, f"key {key_type.simpleString()}, {PARTIAL_COLUMNS}")
     cats = _categories(spec, schema)
     nums = _numeric(spec, schema, cats)
     vocab_rows = (state.where(F.col("kind") == CAT).where(F.col("value").isNotNull())
@@ -133,7 +136,7 @@ def rollup_from_state(state: DataFrame, spec: RollupSpec, schema: T.StructType,
     if spec.count is not None:
         aggs.append((spec.prefix + spec.count[0],
                      F.coalesce(pick(COUNT, spec.count[1]), F.lit(0)).cast("double")))
-    return (state.groupBy(F.col("key").cast(key_type).alias(spec.key))
+    return (state.groupBy(F.col("key").alias(spec.key))
             .agg(*[e.cast("double").alias(n) for n, e in aggs]))
 
 
@@ -143,46 +146,28 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
                         available_now: bool = True) -> StreamingQuery:
     """Start the streamed rollup of the files arriving in ``source_dir``.
 
-    The source is read with the declared ``schema``; progress and state live
-    in ``checkpoint_dir``, and after each batch the result table at
-    ``result_dir`` holds the rollup of every row seen so far.
+    The source is read with the declared ``schema``; progress is kept in
+    ``checkpoint_dir`` and the partial sums in ``result_dir``, from where
+    ``read_rollup`` gives the rollup of every row seen so far.
     """
-    rows = (spark.readStream.format(source_format).schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
-    state = long_state(rows, spec)
-    key_type = schema[spec.key].dataType
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = batch.persist()
-        rollup_from_state(snapshot, spec, schema, key_type) \
-            .write.mode("overwrite").parquet(result_dir)
-        snapshot.unpersist()
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, source_dir, schema, lambda rows: partial_sums(rows, spec), result_dir, checkpoint_dir,
+                  files_per_trigger, source_format, available_now)
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                          table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Append arriving rows to a Parquet table, one folder per micro-batch.
+    """Keep arriving rows as they are; ``read_batches`` gives those taken in so far."""
+    return _start(spark, source_dir, schema, lambda rows: rows, table_dir, checkpoint_dir, files_per_trigger, "parquet",
+                  available_now)
 
-    A replayed batch overwrites its own folder, so no row is written twice.
-    """
-    rows = (spark.readStream.format("parquet").schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-
-    writer = (rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir))
+def _start(spark: SparkSession, source_dir: str, schema: T.StructType, change: Callable[[DataFrame], DataFrame],
+           out_dir: str, checkpoint_dir: str, files_per_trigger: int, source_format: str,
+           available_now: bool) -> StreamingQuery:
+    rows = (spark.readStream.format(source_format).schema(schema)
+            .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
+    writer = (rows.writeStream.foreachBatch(lambda batch, batch_id: write_batch(change(batch), out_dir, batch_id))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def read_landed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The rows a landing stream has written so far."""
-    return (spark.read.schema(schema).option("basePath", table_dir)
-            .parquet(f"{table_dir}/batch=*").select(*schema.names))

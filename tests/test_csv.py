@@ -76,13 +76,13 @@ def test_prefix_across_many_splits(spark, tmp_path):
 def test_ingest_quarantine(spark, tmp_path):
     # Made-up lines: one with a bad number, one with a field too many.
     path = write(tmp_path, "i.csv",
-                 b'a,b,c\n1,2.5,x\n2,"12,5x",y\n3,NA,z\n4,1.0,w,extra\n\n5,1e3,"q, r"\n')
+                 b'a,b,c\n1,2.5,x\n2,"12,5x",y\n3,NA,z\n4,1.0,w,extra\n\n5,1e3,"q, r"\nx,1,y\n')
     schema = T.StructType.fromDDL("a bigint, b double, c string")
     valid, invalid = S.ingest_csv(spark, path, schema)
     assert sorted(tuple(r) for r in valid.collect()) == [
         (1, 2.5, "x"), (3, None, "z"), (5, 1000.0, "q, r")]
     bad = sorted((r.line_number, r.line) for r in invalid.collect())
-    assert bad == [(3, '2,"12,5x",y'), (5, "4,1.0,w,extra")]
+    assert bad == [(3, '2,"12,5x",y'), (5, "4,1.0,w,extra"), (8, "x,1,y")]
     assert all(r.file_path.endswith("i.csv") for r in invalid.collect())
 
 

@@ -9,10 +9,13 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from relfeat.plans import credit as K
+from relfeat.plans import jobs
 from relfeat.plans.schemas import struct_of
-from relfeat.sources.tables import read_table
+from relfeat.sources.tables import read_table, read_table_in_file_order
 from relfeat.streaming import ingest as IS
+from relfeat.streaming import features as FS
 from relfeat.streaming import rollups as R
+from relfeat.streaming.batches import read_batches, write_batch
 
 
 def close_rows(a, b):
@@ -40,7 +43,7 @@ def _run(spark, root, table, spec, late=None):
             pieces[i].write.parquet(f"{root}/in/p{i}")
         R.start_rollup_stream(spark, f"{root}/in/*", struct_of(table), spec,
                               f"{root}/result", f"{root}/ck").awaitTermination()
-    return src, spark.read.parquet(f"{root}/result")
+    return src, R.read_rollup(spark, f"{root}/result", spec, struct_of(table))
 
 
 def test_installments_stream_equals_batch(spark, tmp_out):
@@ -65,7 +68,7 @@ def test_folder_ingest_stream_takes_each_file_once(spark, tmp_out):
     folder = os.path.join(tmp_out, "landing")
     os.makedirs(folder)
     # Made-up CSV files; the second holds a bad number.
-    files = {"a.csv": "x,y\n1,2.5\n2,3.5\n", "b.csv": "x,y\n3,oops\n4,4.5\n"}
+    files = {"a.csv": "x,y\n1,2.5\n2,3.5\n", "b 2%20.csv": "x,y\n3,oops\n4,4.5\n"}
     schema = T.StructType.fromDDL("x bigint, y double")
 
     def run():
@@ -79,7 +82,38 @@ def test_folder_ingest_stream_takes_each_file_once(spark, tmp_out):
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write(files["a.csv"])
     run()
-    rows = sorted(tuple(r) for r in IS.read_batches(spark, f"{tmp_out}/table", schema).collect())
+    rows = sorted(tuple(r) for r in read_batches(spark, f"{tmp_out}/table", schema).collect())
     assert rows == [(1, 2.5), (2, 3.5), (4, 4.5)]
-    bad = [(r.line_number, r.line) for r in IS.read_batches(spark, f"{tmp_out}/quarantine").collect()]
+    bad = [(r.line_number, r.line) for r in read_batches(spark, f"{tmp_out}/quarantine", IS.QUARANTINE).collect()]
     assert bad == [(2, "3,oops")]
+
+
+def test_replayed_and_unfinished_batches_count_once(spark, tmp_out):
+    rows = spark.range(5)
+    for _ in range(2):
+        write_batch(rows, tmp_out, 0)
+    write_batch(rows, tmp_out, 1)
+    write_batch(rows, tmp_out, 2)
+    # An attempt without the mark that Spark writes last.
+    os.remove(os.path.join(tmp_out, "batch=2", os.listdir(os.path.join(tmp_out, "batch=2"))[0], "_SUCCESS"))
+    assert sorted(r.id for r in read_batches(spark, tmp_out, "id bigint").collect()) == sorted([*range(5)] * 2)
+    assert read_batches(spark, f"{tmp_out}/none", "id bigint").count() == 0
+
+
+def test_streamed_feature_matrix_equals_batch(spark, data_root, tmp_out):
+    folder = os.path.join(data_root, "sf0.001")
+    for table in K.HISTORY_TABLES:
+        for i, piece in enumerate(_pieces(read_table(spark, folder, table), 2)):
+            piece.write.parquet(f"{tmp_out}/in/{table}/p{i}")
+    for query in FS.start_feature_streams(spark, {t: f"{tmp_out}/in/{t}/*" for t in K.HISTORY_TABLES},
+                                          f"{tmp_out}/out", files_per_trigger=100):
+        query.awaitTermination()
+    streamed = FS.refresh(spark, read_table_in_file_order(spark, folder, K.APPLICATION_TRAIN), f"{tmp_out}/out")
+    batch = jobs.feature_matrix(spark, folder)
+    assert sorted(streamed.columns) == sorted(batch.columns)
+    names = [K.CURR, *sorted(set(batch.columns) - {K.CURR})]
+    key = names.index(K.CURR)
+    a, b = (sorted(map(tuple, df.select(*names).collect()), key=lambda r: r[key]) for df in (streamed, batch))
+    assert len(a) == len(b)
+    for x, y in zip(a, b, strict=True):
+        assert all(u == v or math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9) for u, v in zip(x, y, strict=True))
