@@ -11,7 +11,8 @@ from relfeat.plans import credit as K
 from relfeat.plans import model
 from relfeat.plans.integrity import sample_applicants
 from relfeat.sources.csv import ingest_csv, leading_rows, read_csv_text
-from relfeat.streaming.ingest import read_batches, start_csv_folder_ingest
+from relfeat.streaming.batches import read_batches
+from relfeat.streaming.ingest import start_csv_folder_ingest
 
 SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
 
