@@ -146,7 +146,7 @@ def train_default_model(spark, data_dir: str, out_dir: str | None = None,
     frame = materialize(frame)
     scores = materialize(out_of_fold_scores(frame, names, seed))
     auc = area_under_roc(scores)
-    fit_full(frame, names, seed).write().overwrite().save(f"{root}/model")
+    fit_full(frame, names, seed).write().save(f"{root}/model")
     spark.createDataFrame([(auc, FOLDS)], "out_of_fold_auc double, folds int") \
         .write.parquet(f"{root}/report")
     return scores.select(K.CURR, "probability")
