@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard and the slot in it."""
-    return sharding.with_shard(docs, "doc_id", [1.0] * SHARDS)
+    """Add the shard and the slot in it, which follows the stored training order."""
+    return sharding.with_shard_in_stored_order(docs, "doc_id", [1.0] * SHARDS)
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.llm.running import with_running_total
+from relfeat.llm.running import with_running_total, with_stored_place
 
 
 def rendezvous_shard(key: Column | str, weights: Sequence[float]) -> Column:
@@ -38,3 +38,12 @@ def with_shard(docs: DataFrame, key: str, weights: Sequence[float]) -> DataFrame
     """
     placed = docs.drop("shard", "slot").withColumn("shard", rendezvous_shard(key, weights))
     return with_running_total(placed, ["shard"], F.xxhash64(F.lit("slot"), *[F.col(f"`{key}`")]), F.lit(1), "slot")
+
+
+def with_shard_in_stored_order(stored: DataFrame, key: str, weights: Sequence[float]) -> DataFrame:
+    """Like :func:`with_shard`, but slots follow the order in which Parquet files hold the rows.
+
+    A training order so holds within each shard, and copies of a row keep their distance.
+    """
+    placed = stored.drop("shard", "slot").withColumn("shard", rendezvous_shard(key, weights))
+    return with_stored_place(placed, ["shard"], "slot")
