@@ -27,18 +27,19 @@ NAMES = {"f": ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nina", "Sof
          "f_cyrillic": ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "София"),
          "m_cyrillic": ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман")}
 _ALL_TITLES = "|".join([*TITLES["f"], *TITLES["m"]])
+_PASSWORD_WORDS = "(?i:password|passwd|pwd)"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "person": rf"(?:{_ALL_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
-    "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![.\d])",
+    "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "card": r"\d{4}[ \-]?\d{4}[ \-]?\d{4}[ \-]?\d{4}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .\-]\d{3,4}[ .\-]\d{3,4}(?!\d)",
-    "password": r"(?:password|passwd|pwd)\s?[=:]\s?\S+",
-    "key": r"(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![0-9A-Za-z])",
+    "password": rf"{_PASSWORD_WORDS}\s?[=:]\s?\S+",
+    "key": r"(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,64})(?![0-9A-Za-z])",
 }
 ENTITY = r"(?<![\p{L}\p{N}._%+\-])(?:" + "|".join(PATTERNS.values()) + ")"
 # A text without any of these holds no entity, which is quick to tell.
-HINT = rf"[0-9@]|password|passwd|pwd|\b(?:{_ALL_TITLES})\b"
+HINT = rf"[0-9@]|{_PASSWORD_WORDS}|AKIA|[A-Fa-f]{{32}}|\b(?:{_ALL_TITLES})\b"
 
 
 def kind_of(entity: Column) -> Column:
@@ -47,10 +48,11 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical(entity: Column) -> Column:
-    """One spelling for an entity: numbers without separators, the rest in lower case."""
+    """One spelling for an entity: numbers without separators, the rest in lower case, except for passwords themselves."""
+    word = F.regexp_extract(entity, f"^{_PASSWORD_WORDS}", 0)
     return bind(kind_of(entity), lambda kind: F.concat(kind, F.lit(":"), F.when(
         kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", ""))
-        .when(kind.isin("password", "key"), entity).otherwise(F.lower(entity))))
+        .when(kind == "password", F.concat(F.lower(word), F.substr(entity, F.length(word) + 1))).otherwise(F.lower(entity))))
 
 
 def _filled(pattern: Column, noise: Column) -> Column:
@@ -94,14 +96,16 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
         def draw(noise: Column) -> Column:
             octet = [F.conv(F.substring(noise, 1 + 2 * k, 2), 16, 10) for k in range(3)]
-            head = F.regexp_extract(entity, r"^(?:\+\d{1,3}|AKIA|(?:password|passwd|pwd)\s?[=:]\s?)", 0)
+            head = F.regexp_extract(entity, rf"^(?:\+\d{{1,3}}|AKIA|{_PASSWORD_WORDS}\s?[=:]\s?)", 0)
             rest = F.substr(entity, F.length(head) + 1)
             return (F.when(kind == "email", F.concat(_filled(F.substring_index(entity, "@", 1), noise), F.lit("@"),
                                                      F.translate(F.substring(noise, 100, 6), "0123456789", "ghjkmnpqrs"),
                                                      F.lit(".example.net")))
                     .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octet))
                     .when(kind == "person", _name(entity, noise))
-                    .when(entity.rlike("^[0-9a-f]{32,}$"), F.substr(noise, F.lit(1), F.length(entity)))
+                    .when(entity.rlike("^[0-9A-Fa-f]{32,}$"), bind(
+                        F.substr(noise, F.lit(1), F.length(entity)),
+                        lambda new: F.when(entity.rlike("[A-F]"), F.upper(new)).otherwise(new)))
                     .otherwise(F.concat(head, _filled(rest, noise))))
 
         return bind(noise, draw)
