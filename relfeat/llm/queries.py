@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relfeat.llm import (decontamination, language_id, mixing, near_duplicates, quality, sharding, surrogates,
-                         token_counts, toxicity)
+from relfeat.llm import (alignment, collocations, decontamination, language_id, mixing, near_duplicates, quality, sharding,
+                         simhash, surrogates, token_counts, toxicity)
 from relfeat.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 SHARDS = 16
 
@@ -94,3 +95,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates of each document and its number of links to other documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.with_duplicate_class(docs).select("doc_id", "class_id", "links")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.strongest_collocations(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """How two public tokenizers cut each document, to carry token statistics from one over to the other.
+
+    The vocabulary files lie in ``vocabulary_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    paths = [os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_VOCABULARIES]
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths)
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the documents it hangs together with."""
+    return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"))

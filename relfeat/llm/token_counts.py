@@ -90,15 +90,19 @@ class LongestMatch(dict):
         return found
 
 
-def read_vocabulary(path: str) -> list[tuple[int, ...]]:
-    """Pieces of a byte-level vocabulary file whose word-final pieces end in ``</w>``.
+def byte_of_character() -> dict[str, int]:
+    """The printable characters by which byte-level vocabulary files write bytes.
 
-    The file writes each byte as one printable character: bytes that print in
-    Latin-1 as themselves, the others in order from code point 256.
+    Bytes that print in Latin-1 stand for themselves, the others follow in order from code point 256.
     """
     prints = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte_of = {chr(b): b for b in prints}
-    byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in prints)}
+    return byte_of | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in prints)}
+
+
+def read_vocabulary(path: str) -> list[tuple[int, ...]]:
+    """Pieces of a byte-level vocabulary file whose word-final pieces end in ``</w>``."""
+    byte_of = byte_of_character()
     with open(path, encoding="utf-8") as file:
         names = json.load(file)["model"]["vocab"]
     pieces = []
