@@ -18,28 +18,32 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from relfeat.llm.token_counts import byte_of_character
 from relfeat.llm.words import mix
 
-# A space opens a piece, unless white space comes before it or the text ends with it.
-PIECES = re.compile(r" (?:[^ ]+|(?<=\s) | \Z)*")
-# Different pieces whose alignment a task remembers before it starts anew.
+# White space before a space, or a space at the end, belongs to the piece before it; most texts have neither.
+UNEVEN = re.compile(r"\s | \Z")
+PIECES = re.compile(r" ((?:[^ ]+|(?<=\s) | \Z)*)")
+# How the byte-level BPE splits texts before it joins bytes: English clitics, letters, numbers and signs with a space before them, white space.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Different pieces that a task remembers before it starts anew.
 REMEMBERED = 1 << 18
 # Characters of text that are cut at once.
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 21
 DEPTH = 4
 
 
@@ -77,52 +81,76 @@ class PairHash:
 
 
 class Aligned(NamedTuple):
-    """One piece of text under both tokenizers."""
-    n_a: int
-    n_b: int
-    groups: str         # ids between common ends: a1,a2|b1;a3|b2,b3
-    pairs: tuple[int, ...]  # linked ids, the first in the upper 32 bits
+    """Pieces of text under both tokenizers. A piece that a tokenizer changes has no tokens."""
+    n_a: np.ndarray      # tokens of each piece
+    n_b: np.ndarray
+    n_links: np.ndarray
+    pairs: np.ndarray    # linked ids of all pieces in order, the first in the upper 32 bits
+    groups: pa.Array     # ids between common ends, for each piece: a1,a2|b1;a3|b2,b3;
 
 
 class Tokenizers:
     """A byte-level BPE (``a``) and a piece BPE that puts a space before the text (``b``), by their files' contents."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
-        self.a, self.b = Tokenizer.from_str(a_file.decode()), SentencePieceProcessor(model_proto=b_file)
-        self.a.encode_special_tokens = True
-        byte_of = byte_of_character()
-        names = sorted((n, name) for name, n in json.loads(a_file)["model"]["vocab"].items())
-        self.a_bytes = {n: bytes(byte_of[c] for c in name) for n, name in names if all(c in byte_of for c in name)}
-        self.b_bytes = {n: bytes([int(name[3:5], 16)]) if self.b.is_byte(n) else name.replace("▁", " ").encode()
-                        for n in range(self.b.vocab_size()) if not self.b.is_control(n) for name in [self.b.id_to_piece(n)]}
+        byte_of, model = byte_of_character(), json.loads(a_file)["model"]
+        self.a_bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for name, n in model["vocab"].items():
+            self.a_bytes[n] = bytes(byte_of.get(c, 0) for c in name)
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level BPE do not follow its merges")
+        ranks = {self.a_bytes[n]: n for n in [*merged, *(model["vocab"][c] for c in byte_of)]}
+        self.a, self.b = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_proto=b_file)
+        self.b_bytes = [b"" if self.b.is_control(n) else bytes([int(name[3:5], 16)]) if self.b.is_byte(n)
+                        else name.replace("▁", " ").encode() for n, name in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.a_size, self.b_size = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
+        self.n_ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = pa.array([f"{n}{end}" for end in ",|;" for n in range(self.n_ids)])
 
     def possible_pairs(self) -> np.ndarray:
         """All pairs of ids of which one's bytes end with the other's."""
         with_a, with_b = defaultdict(list), defaultdict(list)
-        for ids, of in ((self.a_bytes, with_a), (self.b_bytes, with_b)):
-            for n, name in ids.items():
+        for names, of in ((self.a_bytes, with_a), (self.b_bytes, with_b)):
+            for n, name in enumerate(names):
                 of[name].append(n)
-        found = {a << 32 | b for a, name in self.a_bytes.items() for k in range(len(name)) for b in with_b.get(name[k:], ())}
-        found |= {a << 32 | b for b, name in self.b_bytes.items() for k in range(len(name)) for a in with_a.get(name[k:], ())}
+        found = {a << 32 | b for a, name in enumerate(self.a_bytes) for k in range(len(name)) for b in with_b.get(name[k:], ())}
+        found |= {a << 32 | b for b, name in enumerate(self.b_bytes) for k in range(len(name)) for a in with_a.get(name[k:], ())}
         return np.array(sorted(found), np.uint64)
 
-    def align(self, pieces: list[str]) -> Iterator[Aligned | None]:
-        """Align pieces that start with a space; None where a tokenizer does not keep the bytes."""
-        for piece, a, b in zip(pieces, self.a.encode_batch(pieces, add_special_tokens=False),
-                               self.b.encode([p[1:] for p in pieces], num_threads=1), strict=True):
-            a, raw = a.ids, piece.encode()
-            a_bytes, b_bytes = [self.a_bytes[n] for n in a], [self.b_bytes.get(n, b"") for n in b]
-            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-                yield None
-                continue
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), {end: k for k, end in enumerate(accumulate(map(len, b_bytes)))}
-            groups, pairs, a_from, b_from = [], [], 0, 0
-            for i, end in enumerate(a_ends):
-                if (k := b_ends.get(end)) is not None:
-                    groups.append(f"{','.join(map(str, a[a_from:i + 1]))}|{','.join(map(str, b[b_from:k + 1]))}")
-                    pairs.append(a[i] << 32 | b[k])
-                    a_from, b_from = i + 1, k + 1
-            yield Aligned(len(a), len(b), ";".join(groups), tuple(pairs))
+    def align(self, even: list[str], uneven: list[str]) -> Aligned:
+        """Align pieces of text, each with a space before it. Those that are empty or have white space at an end are ``uneven``."""
+        pieces = even + uneven
+        b_ids = self.b.encode(pieces, num_threads=1)
+        texts = [" ".join(["", *even]), *(f" {p}" for p in uneven)]
+        a = np.concatenate([self.a.encode_to_numpy(t) for t in texts]).astype(np.int64)
+        b = np.fromiter(chain.from_iterable(b_ids), np.int64)
+        n_b = np.fromiter(map(len, b_ids), np.int64, len(pieces))
+        size = pc.binary_length(pa.array(pieces, pa.string())).to_numpy().astype(np.int64) + 1
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_size[a]), np.cumsum(size), "right"), prepend=0)
+        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != "".join(texts).encode():
+            kept = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == f" {p}".encode() for p, ids in zip(pieces, b_ids, strict=True)])
+            a, b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)]
+            n_a, n_b = n_a * kept, n_b * kept
+        # Both sides have the same bytes, so ends agree over all pieces at once.
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        at = np.searchsorted(b_end, a_end)
+        a_last = np.flatnonzero(b_end[at] == a_end) if len(b) else np.zeros(0, np.int64)
+        b_last = at[a_last]
+        # Written in order: the first ids of a group, then the second ones.
+        a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
+        tokens = np.zeros(len(a) + len(b), np.int64)
+        a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_mark[a_last], b_mark[b_last] = self.n_ids, 2 * self.n_ids
+        tokens[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = a + a_mark
+        tokens[np.arange(len(b)) + a_last[b_group] + 1] = b + b_mark
+        n_links = np.bincount(np.repeat(np.arange(len(pieces)), n_a)[a_last], minlength=len(pieces))
+        return Aligned(n_a, n_b, n_links, (a[a_last] << 32 | b[b_last]).astype(np.uint64), _joined(self.written.take(pa.array(tokens)), n_a + n_b))
+
+
+def _joined(parts: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Join runs of ``sizes`` strings each."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), parts), "")
 
 
 @lru_cache(maxsize=1)
@@ -135,20 +163,35 @@ def _cut_texts(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
     """Cut texts into pieces; yields some texts at a time, so that few pieces are held at once."""
     cut, size = [], 0
     for text in texts:
-        cut.append(PIECES.findall(" " + text) if text else [])
-        size += len(text or "")
+        spaced = f" {text or ''}"
+        cut.append([] if not text else PIECES.findall(spaced) if UNEVEN.search(spaced) else text.split(" "))
+        size += len(spaced)
         if size >= SLICE_CHARACTERS:
             yield cut
             cut, size = [], 0
     yield cut
 
 
-def _learn(known: dict, pieces: Iterable[str], tokenizers: Tokenizers, value_of: Callable) -> None:
-    """Add to ``known`` what is worked out for each piece that it lacks."""
-    if len(known) > REMEMBERED:
-        known.clear()
-    fresh = list({p for p in pieces if p not in known})
-    known.update(zip(fresh, map(value_of, tokenizers.align(fresh)), strict=True))
+class Remembered:
+    """Numbers different pieces (0, 1, ...) and aligns each once."""
+
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers, self.numbers = tokenizers, {}
+
+    def learn(self, cut: list[list[str]]) -> tuple[np.ndarray, Aligned]:
+        """The pieces' numbers, and the alignment of those that are new, in the order of their numbers."""
+        new = set(chain.from_iterable(cut)).difference(self.numbers)
+        uneven = [p for p in new if not p or p != p.strip()]
+        fresh = [*new.difference(uneven), *uneven]
+        self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh)), strict=True))
+        return np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64), self.tokenizers.align(fresh[:len(fresh) - len(uneven)], uneven)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``sizes`` values each."""
+    until = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    ends = np.cumsum(sizes)
+    return until[ends] - until[ends - sizes]
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,16 +216,26 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (a_file, b_file), index = sent.value
-        tokenizers, known, total = _loaded(a_file, b_file), {}, np.zeros(n_pairs, np.int64)
+        files, index = sent.value
+        total = np.zeros(n_pairs, np.int64)
+        known, pairs, links, uses = Remembered(_loaded(*files)), [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def add() -> None:
+            np.add.at(total, index.places(np.concatenate([*pairs, np.zeros(0, np.uint64)])), np.repeat(uses, links))
+
         for batch in batches:
             for cut in _cut_texts(batch.column(0).to_pylist()):
-                _learn(known, chain.from_iterable(cut), tokenizers, lambda x: x and x.pairs)
-                changed = {k for k, pieces in enumerate(cut) if None in map(known.__getitem__, pieces)}
-                seen = Counter(chain.from_iterable(pieces for k, pieces in enumerate(cut) if k not in changed))
-                pairs = [known[piece] for piece in seen]
-                places = index.places(np.fromiter(chain.from_iterable(pairs), np.uint64))
-                np.add.at(total, places, np.repeat(np.fromiter(seen.values(), np.int64), [len(x) for x in pairs]))
+                numbers, fresh = known.learn(cut)
+                pairs.append(fresh.pairs)
+                links = np.concatenate([links, fresh.n_links])
+                # A text with a changed piece, which has no links, counts nothing.
+                sizes = np.fromiter(map(len, cut), np.int64)
+                whole = np.repeat(_sums(links[numbers] == 0, sizes) == 0, sizes)
+                uses = np.pad(uses, (0, len(links) - len(uses))) + np.bincount(numbers[whole], minlength=len(links))
+                if len(links) > REMEMBERED:
+                    add()
+                    known, pairs, links, uses = Remembered(_loaded(*files)), [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+        add()
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     vectors = rows.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
@@ -193,31 +246,31 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     weights = context.broadcast((counts, counts == highest[second]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (a_file, b_file), index = sent.value
+        files, index = sent.value
         counts, best = weights.value
-        tokenizers, known = _loaded(a_file, b_file), {}
 
-        def weigh(found: Aligned | None) -> tuple | None:
-            if found is None:
-                return None
-            places = index.places(np.array(found.pairs, np.uint64))
-            return found.n_a, found.n_b, len(places), int(best[places].sum()), int(counts[places].sum()), found.groups
+        def none() -> tuple[Remembered, np.ndarray, pa.Array]:
+            return Remembered(_loaded(*files)), np.zeros((0, 5), np.int64), pa.array([], pa.string())
 
+        known, figures, groups = none()
         for batch in batches:
-            out = []
+            found, digests = [np.zeros((0, 5), np.int64)], []
             for cut in _cut_texts(batch.column(1).to_pylist()):
-                _learn(known, chain.from_iterable(cut), tokenizers, weigh)
-                for pieces in cut:
-                    found = list(map(known.__getitem__, pieces))
-                    if not found or None in found:
-                        out.append((0, 0, 0, 0, 0, 0, ""))
-                        continue
-                    n_a, n_b, links, n_best, total, groups = zip(*found, strict=True)
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-                    out.append((sum(n_a), sum(n_b), sum(links), sum(links), sum(n_best), sum(total), digest))
-            columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int64()] * 6 + [pa.string()], strict=True)] \
-                if out else [pa.array([], k) for k in [pa.int64()] * 6 + [pa.string()]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
+                numbers, fresh = known.learn(cut)
+                places = index.places(fresh.pairs)
+                figures = np.concatenate([figures, np.stack([
+                    fresh.n_a, fresh.n_b, fresh.n_links, _sums(best[places], fresh.n_links), _sums(counts[places], fresh.n_links)], axis=1)])
+                groups = pa.concat_arrays([groups, fresh.groups])
+                sizes = np.fromiter(map(len, cut), np.int64)
+                whole = (sizes > 0) & (_sums(figures[numbers, 2] == 0, sizes) == 0)
+                found.append(np.stack([_sums(figures[numbers, k], sizes) for k in range(5)], axis=1) * whole[:, None])
+                written = _joined(groups.take(pa.array(numbers)), sizes).cast(pa.binary())
+                digests += [hashlib.sha256(x.as_py()[:-1]).hexdigest() if ok else "" for x, ok in zip(written, whole, strict=True)]
+                if len(figures) > REMEMBERED:
+                    known, figures, groups = none()
+            n_a, n_b, n_links, n_best, total = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, (n_a, n_b, n_links, n_links, n_best, total)), pa.array(digests, pa.string())], names)
 
     names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     kinds = "".join(f", {name} bigint" for name in names[1:-1])

@@ -46,28 +46,21 @@ _FOLD = bytes.maketrans(_UPPER + _ENDS + b"\t", _UPPER.lower() + b"." * len(_END
 Held = tuple[str, np.ndarray, list[bytes]]
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Held]:
-    """Yield (language, word numbers, words): many texts at a time, with number 0 where a phrase must end."""
-    held, names, size = defaultdict(list), defaultdict(count().__next__, {}), 0
-    names[b"."]
-
-    def release() -> Iterator[Held]:
-        words = list(names)
-        for lang, parts in held.items():
-            yield lang, np.concatenate(parts), words
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Held]:
+    """Yield (language, word numbers, words) of texts with ``size`` words; number 0 stands where a phrase must end."""
+    def numbered() -> dict[bytes, int]:
+        return defaultdict(count(1).__next__, {b".": 0})
 
+    held, names, held_words = defaultdict(list), numbered(), 0
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1), strict=True):
             words = [*(text.as_py() or "").encode().translate(_FOLD).replace(b".", b" . ").split(), b"."]
             held[lang.as_py()].append(np.fromiter(map(names.__getitem__, words), np.int64, len(words)))
-            size += len(words)
-            if size >= WORDS_AT_ONCE:
-                yield from release()
-                held.clear()
-                names.clear()
-                names[b"."]
-                size = 0
-    yield from release()
+            held_words += len(words)
+            if held_words >= size:
+                yield from ((lang, np.concatenate(parts), list(names)) for lang, parts in held.items())
+                held, names, held_words = defaultdict(list), numbered(), 0
+    yield from ((lang, np.concatenate(parts), list(names)) for lang, parts in held.items())
 
 
 def _phrases(lang: str, names: pa.Array, parts: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
@@ -107,8 +100,10 @@ def _holds(table: np.ndarray, cell: np.ndarray) -> np.ndarray:
 
 
 def _summed(texts: DataFrame, tally: Callable[[Held], Iterator[pa.RecordBatch]]) -> DataFrame:
+    size = WORDS_AT_ONCE
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _windows(batches):
+        for held in _windows(batches, size):
             yield from tally(held)
 
     return texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
