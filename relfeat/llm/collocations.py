@@ -34,7 +34,7 @@ SCALE = 1_000_000
 # The first level lets this many times the wanted phrases in; each further round takes as many times more.
 WIDER = 2, 8
 # Words a task counts before it hands on the sums.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 20
 # Cells of the table that tells tasks which pairs to grow; its size does not depend on the corpus.
 CELLS = 1 << 26
 SEED = 42
