@@ -135,8 +135,8 @@ def surrogate(entity: Column, key: str) -> Column:
                                                  _mapped(F.substring_index(entity, "@", -1), key, "host"), F.lit(".example.net")))
                 .when(kind == "ip", _address(entity, key))
                 .when(kind == "person", _name(entity, key))
-                .when(kind.isin("card", "phone"), F.concat(head, _digits_into(
-                    rest, _mapped(F.regexp_replace(rest, "[^0-9]", ""), key, "number"))))
+                .when(kind.isin("card", "phone"), F.concat(head, bind(rest, lambda rest: bind(
+                    _mapped(F.regexp_replace(rest, "[^0-9]", ""), key, "number"), lambda digits: _digits_into(rest, digits)))))
                 .otherwise(F.concat(head, _mapped(rest, key, "secret"))))
 
     return bind(kind_of(entity), replaced)
