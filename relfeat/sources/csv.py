@@ -13,10 +13,11 @@ from a small table with one row per split.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,20 +75,48 @@ def header_columns(spark: SparkSession, path: str, encoding: str = "UTF-8") -> l
     return reader.option("inferSchema", "false").csv(path).columns
 
 
+def files_by_header(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8"
+                    ) -> list[tuple[list[str], list[str] | None]]:
+    """(column names, files) for each different header among the files of ``path``.
+
+    With one header for all, the files are None, which means every file. A folder of several files is
+    read once as text to find each file's first line.
+    """
+    lines = spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)).text(path)
+    if len(lines.inputFiles()) > 1:
+        first = (lines.select(F.regexp_replace("value", "\r$", "").alias("line"), F.col("_metadata.file_path").alias(FILE),
+                              F.col("_metadata.file_block_start").alias(BLOCK), F.monotonically_increasing_id().alias(SEQ))
+                 .where((F.col(BLOCK) == 0) & (F.length("line") > 0))
+                 .groupBy(FILE).agg(F.min_by("line", SEQ).alias("line")))
+        headers = first.groupBy("line").agg(F.sort_array(F.collect_list(FILE)).alias("files")).collect()
+        if len(headers) > 1:
+            return [(next(csv.reader([r["line"].removeprefix("\ufeff")])), r["files"]) for r in sorted(headers, key=lambda r: r["files"])]
+    return [(header_columns(spark, path, encoding), None)]
+
+
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8",
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Every field as text, with file-order columns ``_file``, ``_block``, ``_seq``.
 
-    ``_seq`` is taken at the scan, so it increases row by row inside each
+    Each file's columns are matched by its own header; the first file's header
+    gives their order, and a file with other names is an error. Given ``columns`` name the
+    fields of every file by position instead. ``_seq`` is taken at the scan, so it increases row by row inside each
     input split; with ``_file`` and ``_block`` it orders rows as in the files.
     """
-    names = list(columns) if columns is not None else header_columns(spark, path, encoding)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = (spark.read.options(**CSV_OPTIONS).option("encoding", spark_encoding(encoding))
-          .option("enforceSchema", "true").schema(schema).csv(path))
-    return df.select("*", F.col("_metadata.file_path").alias(FILE),
-                     F.col("_metadata.file_block_start").alias(BLOCK),
-                     F.monotonically_increasing_id().alias(SEQ))
+    headers = [(list(columns), None)] if columns is not None else files_by_header(spark, path, encoding)
+    first, parts = headers[0][0], []
+    for names, files in headers:
+        if sorted(names) != sorted(first):
+            raise ValueError(f"{files[0]} has the columns {names}, not {first}")
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        df = (spark.read.options(**CSV_OPTIONS).option("encoding", spark_encoding(encoding))
+              .option("enforceSchema", "true").schema(schema).csv(path))
+        if files is not None:
+            df = df.where(F.col("_metadata.file_path").isin(files))
+        parts.append(df.select(*[col(n) for n in first], F.col("_metadata.file_path").alias(FILE),
+                               F.col("_metadata.file_block_start").alias(BLOCK),
+                               F.monotonically_increasing_id().alias(SEQ)))
+    return reduce(DataFrame.union, parts)
 
 
 def with_positions(df: DataFrame) -> DataFrame:
@@ -95,11 +124,34 @@ def with_positions(df: DataFrame) -> DataFrame:
     return positions_in_file_order(df, [FILE, BLOCK], SEQ, name=POSITION)
 
 
+def holding_prefix(df: DataFrame, n: int) -> DataFrame:
+    """The rows of the input splits that hold the first ``n`` rows in file order, and of no later ones.
+
+    Rows are counted per split without storing any. The result is bounded by
+    the byte where the last needed split ends, so it holds the prefix
+    without gaps also if a later scan cuts the files elsewhere.
+    """
+    splits = store(df.groupBy(FILE, BLOCK).agg(F.count(F.lit(1)).alias("_n")))
+    files = splits.groupBy(FILE).agg(F.sum("_n").alias("_n"))
+    ahead = files.withColumn("_until", F.sum("_n").over(Window.orderBy(FILE)))
+    last = ahead.where(F.col("_until") >= n).orderBy(FILE).first()
+    if last is None:
+        return df
+    inside = splits.where(F.col(FILE) == last[FILE])
+    starts = inside.withColumn("_before", F.sum("_n").over(Window.orderBy(BLOCK)) - F.col("_n"))
+    end = starts.where(F.col("_before") >= n - last["_until"] + last["_n"]).agg(F.min(BLOCK)).first()[0]
+    within = F.lit(True) if end is None else F.col(BLOCK) < end
+    return df.where((F.col(FILE) < last[FILE]) | ((F.col(FILE) == last[FILE]) & within))
+
+
 def leading_rows(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in file order, found by position rather than a sort."""
+    """The first ``n`` rows in file order, found by position rather than a sort.
+
+    Only the splits that hold them are stored, so disk use follows the prefix, not the source.
+    """
     if n <= 0:
         return df.limit(0)
-    return with_positions(df).where(F.col(POSITION) < n).drop(POSITION)
+    return with_positions(holding_prefix(df, n)).where(F.col(POSITION) < n).drop(POSITION)
 
 
 def null_tokens(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -176,8 +228,8 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     columns) replaces inference. The result is not ordered; with
     ``keep_order`` the file-order columns stay on it.
     """
-    names = header_columns(spark, path, encoding)
-    raw = read_csv_text(spark, path, encoding, names)
+    raw = read_csv_text(spark, path, encoding)
+    names = [c for c in raw.columns if c not in ORDER_COLS]
     if fraction is not None:
         raw = materialize(leading_rows(raw, int(total_lines(spark, path) * fraction)))
     cleaned = raw.select(*[null_tokens(col(c), tokens).alias(c) for c in names],
@@ -203,22 +255,19 @@ def ingest_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
     Columns are matched by the header's names, so their order in a file is
     free; a header with other names than the schema's is an error.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for p in [path] if isinstance(path, str) else path:
-        by_header.setdefault(tuple(header_columns(spark, p, encoding)), []).append(p)
     parts = []
-    for names, paths in by_header.items():
+    for names, files in files_by_header(spark, path if isinstance(path, str) else list(path), encoding):
         if sorted(names) != sorted(schema.names):
-            raise ValueError(f"{paths[0]} has the columns {list(names)}, not {schema.names}")
-        parts.append(_ingest(spark, paths, T.StructType([schema[n] for n in names]), encoding, tokens))
+            raise ValueError(f"{files[0] if files else path} has the columns {names}, not {schema.names}")
+        parts.append(_ingest(spark, path, files, T.StructType([schema[n] for n in names]), encoding, tokens))
     valid, invalid = zip(*parts, strict=True)
     return (reduce(DataFrame.union, [v.select(*[col(n) for n in schema.names]) for v in valid]),
             reduce(DataFrame.union, invalid))
 
 
-def _ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType, encoding: str,
-            tokens: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Valid rows and invalid lines of files whose columns stand in the schema's order.
+def _ingest(spark: SparkSession, path: str | Sequence[str], files: list[str] | None, schema: T.StructType,
+            encoding: str, tokens: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Valid rows and invalid lines of the ``files`` (None: all) below ``path``, whose columns stand in the schema's order.
 
     Files are read as text lines, so every line keeps its file and 1-based
     line number (the header is line 1). A line is valid when its field count
@@ -230,7 +279,9 @@ def _ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType, enc
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + ", `_bad` string"
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
     opts["columnNameOfCorruptRecord"] = "_bad"
-    lines = (spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)).text(list(paths))
+    lines = (spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding))
+             .text(path if isinstance(path, str) else list(path))
+             .where(F.lit(True) if files is None else F.col("_metadata.file_path").isin(files))
              .select(F.regexp_replace("value", "\r$", "").alias("_line"),
                      F.col("_metadata.file_path").alias(FILE),
                      F.col("_metadata.file_block_start").alias(BLOCK),

@@ -156,3 +156,37 @@ def test_prefix_across_files(spark, tmp_path):
     raw = S.read_csv_text(spark, folder)
     got = sorted(int(r.k) for r in S.leading_rows(raw, 100).collect())
     assert got == list(range(100))
+
+
+def test_prefix_stores_only_its_splits_and_survives_another_cut(spark, tmp_path):
+    """Splits depend on the number of cores; the prefix must not, and what is stored follows its length."""
+    folder = os.path.join(str(tmp_path), "cut")
+    os.makedirs(folder)
+    for f in range(3):
+        write(tmp_path, os.path.join("cut", f"{f}.csv"), ("k,v\n" + "".join(f"{f * 10000 + i},{'x' * 50}\n" for i in range(10000))).encode())
+    raw = S.read_csv_text(spark, folder)
+    try:
+        for n, most in ((1, 1300), (700, 2600), (10_000, 11_300), (10_001, 11_300), (29_999, 30_000), (30_000, 30_000), (40_000, 30_000)):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+            held = S.holding_prefix(raw, n)
+            assert min(n, 30_000) <= held.count() <= most
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+            got = S.with_positions(held).where(f"{S.POSITION} < {n}").select("k").collect()
+            assert sorted(int(r.k) for r in got) == list(range(min(n, 30_000)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_of_a_folder_are_matched_by_their_own_header(spark, tmp_path):
+    folder = os.path.join(str(tmp_path), "mixed files")
+    os.makedirs(folder)
+    for name, data in (("1.csv", b"a,b\n1,x\n2,y\n"), ("2.csv", b"b,a\r\nz,3\r\n"), ("3.csv", b"a,b\n4,w\n")):
+        write(tmp_path, os.path.join("mixed files", name), data)
+    want = [(1, "x"), (2, "y"), (3, "z"), (4, "w")]
+    assert sorted(tuple(r) for r in S.read_csv(spark, folder).collect()) == want
+    assert sorted(tuple(r) for r in S.read_csv(spark, folder, fraction=0.5).collect()) == want[:3]
+    valid, invalid = S.ingest_csv(spark, folder, T.StructType.fromDDL("a bigint, b string"))
+    assert sorted(tuple(r) for r in valid.collect()) == want and invalid.count() == 0
+    write(tmp_path, os.path.join("mixed files", "4.csv"), b"a,c\n5,v\n")
+    with pytest.raises(ValueError, match="4.csv"):
+        S.read_csv(spark, folder)
