@@ -7,7 +7,6 @@ the Parquet tables.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,9 @@ from relfeat.operators import narrow as N
 from relfeat.operators.profile import shapes
 from relfeat.plans import credit as K
 from relfeat.plans.schemas import struct_of
+from relfeat.session import new_shared_dir
 from relfeat.sources import csv as S
 
-LOG = logging.getLogger("relfeat")
-
 # Source file names of the tables in a CSV export, and their encodings.
 CSV_FILE_NAMES = {
     K.APPLICATION_TRAIN: "application_train.csv",
@@ -62,15 +60,16 @@ def load_csv_table(spark: SparkSession, csv_dir: str, table: str,
     return df
 
 
-def compact_load(spark: SparkSession, csv_dir: str, table: str, fraction: float | None = 0.001
-                 ) -> tuple[DataFrame, tuple[int, int]]:
+def compact_load(spark: SparkSession, csv_dir: str, table: str, fraction: float | None = 0.001,
+                 report_dir: str | None = None) -> tuple[DataFrame, tuple[int, int]]:
     """The standard development load: leading fraction, narrowed; with its shape.
 
-    The shape (rows, columns) is logged, as each load reports it.
+    Each load writes its shape to ``report_dir`` (table_name, rows, columns).
     """
     df = load_csv_table(spark, csv_dir, table, fraction, compact=True)
     shape = (df.count(), len(df.columns))
-    LOG.info("loaded %s: %d rows, %d columns", table, *shape)
+    spark.createDataFrame([(table, *shape)], "table_name string, rows bigint, columns int") \
+        .write.parquet(report_dir or new_shared_dir(spark, "load_report"))
     return df, shape
 
 

@@ -7,8 +7,7 @@ also write tables (dictionaries, quarantines, compacted copies) take an
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +25,6 @@ from relfeat.sources.tables import (FILE_ORDER, read_table, read_table_in_file_o
                                     without_order)
 
 
-LOG = logging.getLogger("relfeat")
-
 
 def _tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
@@ -156,13 +153,13 @@ def drop_pos_cash_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["NAME_CONTRACT_STATUS", "MONTHS_BALANCE"])
 
 
-def head_installments(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The first n instalment rows in file order.
+def first_rows(spark: SparkSession, data_dir: str, table: str, n: int) -> DataFrame:
+    """The first n rows of a table in file order.
 
     Row counts come from the files' footers; only the first files, until they
     hold n rows, are read.
     """
-    df = read_table(spark, data_dir, K.INSTALLMENTS)
+    df = read_table(spark, data_dir, table)
     sizes = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.orderBy("file")) - F.col("rows")
     first = [r["file"] for r in sizes.withColumn("before", before).where(F.col("before") < n).select("file").collect()]
@@ -170,6 +167,11 @@ def head_installments(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     return rows.orderBy("_metadata.file_path", "_metadata.row_index").limit(n)
 
 
+def head_installments(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first n instalment rows in file order."""
+    return first_rows(spark, data_dir, K.INSTALLMENTS, n)
+
+
 def factorize_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous applications with every text column as first-appearance codes."""
     df = read_table_in_file_order(spark, data_dir, K.PREVIOUS)
@@ -210,11 +212,14 @@ def narrow_credit_card_floats(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def narrow_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bureau credits with every numeric column narrowed; the chosen types are logged."""
+def narrow_bureau(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Bureau credits with every numeric column narrowed.
+
+    The chosen types are written to ``report_dir`` (column_name, source_type, narrow_type).
+    """
     out, chosen = N.narrow_table(read_table(spark, data_dir, K.BUREAU))
-    LOG.info("narrow types of %s: %s", K.BUREAU,
-             ", ".join(f"{c} {src}->{dst}" for c, (src, dst) in chosen.items()))
+    spark.createDataFrame([(c, *types) for c, types in chosen.items()], "column_name string, source_type string, narrow_type string") \
+        .write.parquet(report_dir or new_shared_dir(spark, "narrow_types"))
     return out
 
 
@@ -254,6 +259,31 @@ class NarrowingMisfit(ValueError):
     pass
 
 
+def store_narrow_types(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the narrow type of every numeric column (table_name, column_name, narrow_type) for later loads.
+
+    An integer column without values has none yet; a floating one is stored as double.
+    """
+    rows = []
+    for name, df in tables.items():
+        empty = {r["column_name"] for r in N.ranges_long(df).where("min_value is null").collect()}
+        kinds = dict(N.numeric_columns(df))
+        rows += [(name, c, None if c in empty and kinds[c] == "integer" else narrow)
+                 for c, (_, narrow) in N.choose_types(df).items()]
+    spark.createDataFrame(rows, "table_name string, column_name string, narrow_type string").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def load_narrowed(spark: SparkSession, data_dir: str, table: str, stored: DataFrame) -> DataFrame:
+    """A table cast to its stored narrow types; fails if any column no longer fits.
+
+    Columns without a stored type keep their own.
+    """
+    own = stored.where((F.col("table_name") == table) & F.col("narrow_type").isNotNull())
+    narrowing_fit_check(spark, data_dir, own, fail_on_misfit=True)
+    return N.narrow_table(read_table(spark, data_dir, table), {r["column_name"]: r["narrow_type"] for r in own.collect()})[0]
+
+
 def narrowing_fit_check(spark: SparkSession, data_dir: str, stored: DataFrame,
                         fail_on_misfit: bool = False) -> DataFrame:
     """Check current tables against stored narrow types before casting.

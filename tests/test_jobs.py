@@ -71,6 +71,30 @@ def test_fit_check_flags_growth(spark, sf_dir):
         jobs.narrowing_fit_check(spark, sf_dir, stored, fail_on_misfit=True)
 
 
+def test_types_of_a_small_load_misfit_the_whole_table(spark, sf_dir, tmp_out):
+    def small(table, n):
+        return jobs.first_rows(spark, sf_dir, table, n)
+
+    tables = {K.BUREAU: small(K.BUREAU, 5), K.POS_CASH: small(K.POS_CASH, 0)}
+    stored = jobs.store_narrow_types(spark, tables, tmp_out + "/types")
+    found = {(r.table_name, r.column_name): r for r in jobs.narrowing_fit_check(spark, sf_dir, stored).collect()}
+    assert all(r.narrow_type is None and r.fits is None for (t, c), r in found.items() if t == K.POS_CASH and c != "CNT_INSTALMENT" and "CNT" not in c)
+    assert found[K.POS_CASH, "CNT_INSTALMENT"].narrow_type == "double"
+    misfits = [c for (t, c), r in found.items() if t == K.BUREAU and r.fits is False]
+    assert misfits
+    with pytest.raises(jobs.NarrowingMisfit, match=misfits[0]):
+        jobs.load_narrowed(spark, sf_dir, K.BUREAU, stored)
+    fitting = jobs.store_narrow_types(spark, {K.BUREAU: read_table(spark, sf_dir, K.BUREAU)}, tmp_out + "/whole")
+    loaded = jobs.load_narrowed(spark, sf_dir, K.BUREAU, fitting)
+    assert dict(loaded.dtypes)["SK_ID_CURR"] == "int" and loaded.count() == read_table(spark, sf_dir, K.BUREAU).count()
+
+
+def test_loads_report_types(spark, sf_dir, tmp_out):
+    narrowed = jobs.narrow_bureau(spark, sf_dir, tmp_out + "/types")
+    report = {r.column_name: r.narrow_type for r in spark.read.parquet(tmp_out + "/types").collect()}
+    assert {c: "half" if report[c] == "half" else t for c, t in narrowed.dtypes if c in report} == report
+
+
 def test_applicant_sample(spark, sf_dir, tmp_out):
     fraction = 0.3
     out = jobs.applicant_sample(spark, sf_dir, fraction=fraction, seed=3, out_dir=tmp_out)
