@@ -160,7 +160,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     repeated runs of words), ``class_distance``, ``word_distance`` and
     ``kept``. Distances are to the nearest reference of a known language,
     whatever the document's own ``lang`` says, so a wrong one does no harm.
-    Documents of any other language, or of none, may also lie close to their
+    Documents without a ``lang`` may be of any language, so only their characters are compared, with these references alone.
+    Documents of any other language may also lie close to their
     own language's mean. As nothing is known of it beforehand, the text itself
     stands in: the base rules alone decide in a rare language, and the mean
     gains weight with each document. Null and empty texts have no words and fail.
@@ -180,10 +181,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     references = _known_references(means)
     distances = {"class_distance": _nearest("_class_shares", [r[0] for r in references]),
                  "word_distance": _nearest("_word_shares", [r[1] for r in references])}
-    others = means.where(F.col("_lang").isNull() | ~F.col("_lang").isin(*KNOWN_PROSE))
+    others = means.where(~F.col("_lang").isin(*KNOWN_PROSE)).checkpoint()
     if not others.isEmpty():
-        # Null for known languages, which least() passes over.
-        measured = measured.join(F.broadcast(others), F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
+        # Null for known languages and for none, which least() passes over.
+        measured = measured.join(others, F.col(lang_col) == F.col("_lang"), "left")
         distances = {"class_distance": F.least(distances["class_distance"], _from_own_language("_class_shares", "_class_means")),
                      "word_distance": F.least(distances["word_distance"], _from_own_language("_word_shares", "_word_means"))}
     judged = measured.withColumns(distances).drop("_lang", "_n", "_class_means", "_word_means")
@@ -191,7 +192,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     def far(distance: str, most: tuple[float, float]) -> Column:
         return F.col(distance) > most[0] + most[1] / F.sqrt(F.greatest("n_words", F.lit(1)))
 
-    strange = far("class_distance", CHARACTER_DISTANCE) | far("word_distance", WORD_DISTANCE)
+    strange = far("class_distance", CHARACTER_DISTANCE) | (F.col(lang_col).isNotNull() & far("word_distance", WORD_DISTANCE))
     return judged.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_class_shares", "_word_shares")
 
 
