@@ -62,25 +62,27 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rows, distinct_rows, repeated_rows) of each table, NULL equal to NULL.
 
-    Only a 64-bit hash of each row is shuffled. Rows whose hash repeats are
-    then compared in full.
+    Only a 64-bit hash of each row is shuffled. A table is read again only if
+    one of its hashes repeats, to compare those rows in full.
     """
     def row_hash(df: DataFrame) -> Column:
         return F.xxhash64(*[col(c) for c in df.columns])
 
     hashes = union_all([df.select(F.lit(n).alias("table_name"), row_hash(df).alias("_hash"))
                         for n, df in tables.items()])
-    repeated = store(hashes.groupBy("table_name", "_hash").agg(F.count("*").alias("_n"))
-                     .where("_n > 1").select("table_name", "_hash"))
-    parts = []
-    for name, df in tables.items():
-        again = df.join(repeated.where(F.col("table_name") == name).select("_hash"),
-                        row_hash(df) == F.col("_hash"), "left_semi")
-        groups = again.groupBy(*[col(c) for c in df.columns]).agg(F.count("*").alias("_n"))
-        zero = F.lit(0).cast("bigint")
-        parts += [df.agg(F.count("*").alias("rows"), zero.alias("repeated")),
-                  groups.agg(zero.alias("rows"), F.coalesce(F.sum(F.col("_n") - 1), zero).alias("repeated"))]
-        parts[-2:] = [p.select(F.lit(name).alias("table_name"), "rows", "repeated") for p in parts[-2:]]
+    # One row for each repeated hash, and one without a hash for all other rows of a table.
+    counted = store(hashes.groupBy("table_name", "_hash").agg(F.count("*").alias("_n"))
+                    .groupBy("table_name", F.when(F.col("_n") > 1, F.col("_hash")).alias("_hash")).agg(F.sum("_n").alias("_n")))
+    again = {r["table_name"] for r in counted.where("_hash is not null").select("table_name").distinct().collect()}
+    none = hashes.sparkSession.createDataFrame([(n, 0, 0) for n in tables], "table_name string, rows bigint, repeated bigint")
+    parts = [none, counted.select("table_name", F.col("_n").alias("rows"), F.lit(0).cast("bigint").alias("repeated"))]
+    for name in again:
+        df = tables[name]
+        same = df.join(counted.where((F.col("table_name") == name) & F.col("_hash").isNotNull()).select("_hash"),
+                       row_hash(df) == F.col("_hash"), "left_semi")
+        groups = same.groupBy(*[col(c) for c in df.columns]).agg(F.count("*").alias("_n"))
+        parts.append(groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated")).select(
+            F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("rows"), "repeated"))
     return union_all(parts).groupBy("table_name").agg(
         F.sum("rows").alias("rows"), (F.sum("rows") - F.sum("repeated")).alias("distinct_rows"),
         F.sum("repeated").alias("repeated_rows"))

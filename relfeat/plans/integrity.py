@@ -50,30 +50,28 @@ def key_integrity(tables: Mapping[str, DataFrame], quarantine_dir: str | None =
     child table again.
     """
     parents = {parent: materialize(parent_keys(tables, parent, column).withColumn("_found", F.lit(True)))
-               for _, column, parent in LINKS}
+               for parent, column in {parent: column for _, column, parent in LINKS}.items()}
     counted = {}
     for child in dict.fromkeys(child for child, _, _ in LINKS):
         keys = [column for name, column, _ in LINKS if name == child]
         counted[child] = materialize(tables[child].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
-    parts = []
-    for child, column, parent in LINKS:
-        flagged = materialize(counted[child].groupBy(F.col(column).alias("_k")).agg(F.sum("_rows").alias("_rows"))
-                              .join(parents[parent], "_k", "left"))
-        orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
-        parts.append(flagged.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0))
-            .cast("bigint").alias("null_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0))
-            .cast("bigint").alias("orphan_rows"),
-            F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"))
-            .select(F.lit(f"{child}.{column}->{parent}").alias("link"), "*"))
-        if quarantine_dir is not None:
-            orphans = flagged.where(orphan).select("_k")
-            rows = (tables[child].limit(0) if orphans.isEmpty() else
-                    tables[child].join(store(orphans), F.col(column) == F.col("_k"), "left_semi"))
+    orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
+    flagged = {f"{child}.{column}->{parent}":
+               counted[child].groupBy(F.col(column).alias("_k")).agg(F.sum("_rows").alias("_rows")).join(parents[parent], "_k", "left")
+               for child, column, parent in LINKS}
+    report = materialize(union_all([keys.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_keys")).select(F.lit(link).alias("link"), "*")
+        for link, keys in flagged.items()]))
+    if quarantine_dir is not None:
+        with_orphans = {r["link"] for r in report.where("orphan_rows > 0").select("link").collect()}
+        for (link, keys), (child, column, _) in zip(flagged.items(), LINKS, strict=True):
+            rows = tables[child].limit(0) if link not in with_orphans else tables[child].join(
+                store(keys.where(orphan).select("_k")), F.col(column) == F.col("_k"), "left_semi")
             rows.write.parquet(f"{quarantine_dir}/{child}.{column}")
-    return union_all(parts)
+    return report
 
 
 def child_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
