@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relfeat.llm.near_duplicates import with_duplicate_class
+from relfeat.llm.simhash import near_duplicate_components
 from relfeat.session import checkpoint_root
 
 # Labelled texts that are learned from, on average; they are drawn by a hash of the text.
@@ -133,7 +133,7 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Grammar:
     """Learn insults and weights from about SAMPLE_TEXTS whole labelled texts.
 
-    Of near copies with one label, that with the smallest digest counts, since many copies would make
+    Of near copies by SimHash with one label, that with the smallest digest counts, since many copies would make
     any of their words look toxic. Rows with a null text or label are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
@@ -142,8 +142,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     checkpoint_root(labelled.sparkSession)
     texts = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6 < share)
              .dropDuplicates(["toxic", "text"]).withColumn("id", F.md5("text")).checkpoint())
-    classes = with_duplicate_class(texts.select("id", "text"), "id").select("id", "class_id").distinct()
-    first = texts.select("id", "toxic").join(classes, "id").groupBy("class_id", "toxic").agg(F.min("id").alias("id"))
+    alike = near_duplicate_components(texts.select("id", "text"), "id").select("id", "component_id").distinct()
+    first = texts.select("id", "toxic").join(alike, "id").groupBy("component_id", "toxic").agg(F.min("id").alias("id"))
     sample = texts.join(first.select("id", "toxic"), ["id", "toxic"]).select("text", "toxic").checkpoint()
     stems = _learn_stems(sample)
 
