@@ -8,7 +8,7 @@ a checkpoint instead of re-running the rollups.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -30,8 +30,8 @@ REG_PARAM = 0.02
 ELASTIC_NET = 1.0
 
 
-def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
-    """(frame, feature names): SK_ID_CURR, label, is_train and the features.
+def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+    """(frame, feature of each column): SK_ID_CURR, label, is_train and the features.
 
     Feature i is column ``f{i}``, the i-th feature-matrix column after
     SK_ID_CURR as a double (NULL kept), and ``m{i}`` is 1.0 where it is NULL.
@@ -59,10 +59,10 @@ def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[st
                              for c, n in zip(sources, names)],
                            *[F.col(f"`{c}`").isNull().cast("double").alias("m" + n[1:])
                              for c, n in zip(sources, names)])
-    return filled, names
+    return filled, dict(zip(names, sources, strict=True))
 
 
-def _pipeline(names: list[str], rows: DataFrame) -> Pipeline:
+def _pipeline(names: Iterable[str], rows: DataFrame) -> Pipeline:
     """Median imputation, missing indicators, standardisation, logistic regression.
 
     Medians are fitted on the training rows of each fit, so a held-out row's
@@ -81,7 +81,7 @@ def _pipeline(names: list[str], rows: DataFrame) -> Pipeline:
                            elasticNetParam=ELASTIC_NET, maxIter=200)])
 
 
-def _fit(names: list[str], rows: DataFrame) -> PipelineModel:
+def fit(names: Iterable[str], rows: DataFrame) -> PipelineModel:
     return _pipeline(names, rows).fit(rows)
 
 
@@ -94,15 +94,20 @@ def fold_of(seed: int, folds: int = FOLDS):
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.col(K.CURR)), F.lit(folds))
 
 
-def out_of_fold_scores(frame: DataFrame, names: list[str], seed: int = 11,
+def labeled_folds(frame: DataFrame, seed: int, folds: int = FOLDS) -> DataFrame:
+    """The labeled rows with the number of the fold that holds each out."""
+    return materialize(frame.where(F.col("is_train") & F.col("label").isNotNull())
+                       .withColumn("_fold", fold_of(seed, folds)))
+
+
+def out_of_fold_scores(frame: DataFrame, names: Iterable[str], seed: int = 11,
                        folds: int = FOLDS) -> DataFrame:
     """(SK_ID_CURR, label, probability) for every labeled row, each scored by a
     model fitted on the other folds only."""
-    labeled = materialize(frame.where(F.col("is_train") & F.col("label").isNotNull())
-                          .withColumn("_fold", fold_of(seed, folds)))
+    labeled = labeled_folds(frame, seed, folds)
     parts = []
     for k in range(folds):
-        model = _fit(names, labeled.where(F.col("_fold") != k))
+        model = fit(names, labeled.where(F.col("_fold") != k))
         parts.append(_probability(model.transform(labeled.where(F.col("_fold") == k))))
     return union_all(parts)
 
@@ -113,9 +118,9 @@ def area_under_roc(scores: DataFrame) -> float:
     return float(ev.evaluate(scores))
 
 
-def fit_full(frame: DataFrame, names: list[str], seed: int = 11) -> PipelineModel:
+def fit_full(frame: DataFrame, names: Iterable[str], seed: int = 11) -> PipelineModel:
     labeled = frame.where(F.col("is_train") & F.col("label").isNotNull())
-    return _fit(names, labeled)
+    return fit(names, labeled)
 
 
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
@@ -125,11 +130,10 @@ def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
         K.CURR, F.col("probability").alias(K.LABEL))
 
 
-def holdout_auc(frame: DataFrame, names: list[str], seed: int = 11) -> float:
+def holdout_auc(frame: DataFrame, names: Iterable[str], seed: int = 11) -> float:
     """AUC on a random fifth of the labeled rows, fitted on the rest."""
-    labeled = materialize(frame.where(F.col("is_train") & F.col("label").isNotNull())
-                          .withColumn("_fold", fold_of(seed + 1, 5)))
-    model = _fit(names, labeled.where(F.col("_fold") != 0))
+    labeled = labeled_folds(frame, seed + 1)
+    model = fit(names, labeled.where(F.col("_fold") != 0))
     return area_under_roc(_probability(model.transform(labeled.where(F.col("_fold") == 0))))
 
 

@@ -349,6 +349,38 @@ BUREAU_BALANCE_LATEST_SQL = (
     "SELECT SK_ID_BUREAU, MONTHS_BALANCE, STATUS FROM (SELECT *, row_number() OVER () AS n FROM bureau_balance)"
     " QUALIFY MONTHS_BALANCE IS NULL OR row_number() OVER (PARTITION BY SK_ID_BUREAU, MONTHS_BALANCE ORDER BY n DESC) = 1")
 
+INSTALMENT_SETTLEMENT_SQL = (
+    "WITH p AS (SELECT DISTINCT * FROM installments_payments),"
+    " i AS (SELECT SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT, AMT_INSTALMENT,"
+    " coalesce(sum(AMT_PAYMENT), 0) AS paid FROM p GROUP BY ALL),"
+    " d AS (SELECT DISTINCT * EXCLUDE (AMT_PAYMENT) FROM p WHERE AMT_PAYMENT IS NOT NULL AND DAYS_ENTRY_PAYMENT IS NOT NULL),"
+    " s AS (SELECT d.*, sum(p.AMT_PAYMENT) AS until FROM d JOIN p ON d.SK_ID_CURR = p.SK_ID_CURR"
+    " AND d.SK_ID_PREV IS NOT DISTINCT FROM p.SK_ID_PREV AND d.NUM_INSTALMENT_VERSION = p.NUM_INSTALMENT_VERSION"
+    " AND d.NUM_INSTALMENT_NUMBER = p.NUM_INSTALMENT_NUMBER AND d.DAYS_INSTALMENT = p.DAYS_INSTALMENT"
+    " AND d.AMT_INSTALMENT = p.AMT_INSTALMENT AND p.DAYS_ENTRY_PAYMENT <= d.DAYS_ENTRY_PAYMENT GROUP BY ALL)"
+    " SELECT i.*, (SELECT min(s.DAYS_ENTRY_PAYMENT) FROM s WHERE s.SK_ID_CURR = i.SK_ID_CURR"
+    " AND s.SK_ID_PREV IS NOT DISTINCT FROM i.SK_ID_PREV AND s.NUM_INSTALMENT_VERSION = i.NUM_INSTALMENT_VERSION"
+    " AND s.NUM_INSTALMENT_NUMBER = i.NUM_INSTALMENT_NUMBER AND s.DAYS_INSTALMENT = i.DAYS_INSTALMENT"
+    " AND s.AMT_INSTALMENT = i.AMT_INSTALMENT AND s.until >= i.AMT_INSTALMENT - 0.005) - i.DAYS_INSTALMENT AS days_late FROM i")
+
+
+def _trends(table: str, prefix: str) -> str:
+    names = [c for c, ty in columns_of(table) if ty != "string" and c not in ("SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE")]
+    slopes = ", ".join(f"CASE WHEN count(DISTINCT MONTHS_BALANCE) FILTER (WHERE {c} IS NOT NULL) > 1"
+                       f" THEN regr_slope({c}, MONTHS_BALANCE) END AS {c}" for c in names)
+    return (f"(SELECT SK_ID_CURR, {', '.join(f'avg({c}) AS {prefix}{c}' for c in names)}"
+            f" FROM (SELECT SK_ID_CURR, SK_ID_PREV, {slopes} FROM {table} GROUP BY 1, 2) GROUP BY 1)")
+
+
+HISTORY_TRENDS_SQL = (f"SELECT * FROM {_trends('pos_cash_balance', 'trend_pos_cash_')}"
+                      f" FULL JOIN {_trends('credit_card_balance', 'trend_cc_bal_')} USING (SK_ID_CURR)")
+
+STATUS_MIGRATION_SQL = (
+    f"WITH m AS ({BUREAU_BALANCE_LATEST_SQL}) SELECT a.STATUS AS from_status, b.STATUS AS to_status, count(*) AS transitions,"
+    " count(*) / sum(count(*)) OVER (PARTITION BY a.STATUS) AS share FROM m a JOIN m b"
+    " ON a.SK_ID_BUREAU = b.SK_ID_BUREAU AND b.MONTHS_BALANCE = a.MONTHS_BALANCE + 1"
+    " WHERE a.STATUS IS NOT NULL AND b.STATUS IS NOT NULL GROUP BY 1, 2")
+
 APPEND_COLUMNS_SQL = (
     "SELECT *, DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT AS DAYS_LATE, AMT_INSTALMENT - AMT_PAYMENT AS AMT_UNPAID"
     " FROM installments_payments")

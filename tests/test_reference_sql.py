@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from relfeat.plans import categories, jobs
+from relfeat.plans import categories, histories, jobs
 from relfeat.plans import reference_sql as R
 from tests.sql_compare import compare, duck
 
@@ -52,6 +52,9 @@ CASES = {
     "applicant_category_profile": (categories.applicant_category_profile, R.APPLICANT_CATEGORY_PROFILE_SQL),
     "category_default_rates": (categories.category_default_rates, R.CATEGORY_DEFAULT_RATES_SQL),
     "bureau_balance_latest": (categories.latest_monthly_statuses, R.BUREAU_BALANCE_LATEST_SQL),
+    "instalment_settlement": (histories.instalment_settlement, R.INSTALMENT_SETTLEMENT_SQL),
+    "history_trends": (histories.history_trends, R.HISTORY_TRENDS_SQL),
+    "status_migration": (histories.status_migration, R.STATUS_MIGRATION_SQL),
 }
 ORDERED = {"label_distribution", "head_rows"}
 
