@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relfeat.llm.columns import carried
 from relfeat.llm.words import ABSENT, Words, gram_hashes, mix, plain_words, split_words, text_slices
 from relfeat.session import checkpoint_root
 
@@ -26,6 +27,7 @@ CONTAMINATED_SHARE = 0.05
 # Size of the filter of benchmark fingerprints that every task receives (4 MB, whatever the benchmark's size).
 FILTER_BITS = 1 << 25
 
+RESULTS = ("n_words", "n_hit", "item_ids", "contaminated")
 PRINT = "struct<hash:bigint,span:int,gram:int,before:int,at:int,context:string>"
 
 
@@ -137,7 +139,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     shorter item. Returns the columns of ``docs`` but the text, row by row,
     with ``n_words``, ``n_hit`` (words inside a passage), ``item_ids`` (items
     with a passage here, sorted as strings) and ``contaminated`` (at least
-    ``CONTAMINATED_SHARE`` of the words are hit). Null, empty and wordless
+    ``CONTAMINATED_SHARE`` of the words are hit); columns of these names are replaced. Null, empty and wordless
     texts have no words and no hits, on either side; rows and ids may repeat
     or be null.
     """
@@ -148,9 +150,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     items = _scan(named.select("item", "text").distinct(), "text", None, None).select(
         "item", F.explode("prints").alias("p")).select("item", "p.*").checkpoint()
     spans = [(r.span, r.gram) for r in items.select("span", "gram").distinct().collect()]  # at most WINDOW_WORDS rows
-    own = [c for c in docs.columns if c != text_col]
-    keyed = docs.select(F.monotonically_increasing_id().alias("_row"), *own, text_col)
-    scanned = _scan(keyed, text_col, spans, _filter(spark, items)).checkpoint()
+    own, back = carried(docs, (text_col, *RESULTS))
+    keyed = docs.select(F.monotonically_increasing_id().alias("_row"), *own, F.col(text_col).alias("text"))
+    scanned = _scan(keyed, "text", spans, _filter(spark, items)).checkpoint()
 
     hits = scanned.select(F.col("_row").alias("row"), F.explode("prints").alias("p")).select("row", "p.*")
     sides = items.select(F.col("hash").alias("_hash"), "item", F.col("before").alias("item_before"),
@@ -167,7 +169,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
            .groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("_items")))
     both = words.join(ids, "row", "left")
     return (scanned.join(both, F.col("_row") == F.col("row"), "left")
-            .select(*own, "n_words", F.coalesce("_hit", F.lit(0)).alias("n_hit"),
+            .select(*back, "n_words", F.coalesce("_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("_items", F.array().cast("array<string>")).alias("item_ids"))
             .withColumn("contaminated", F.expr(f"n_hit > 0 and n_hit >= {CONTAMINATED_SHARE}D * n_words")))
 
@@ -176,4 +178,4 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str =
     """Drop the documents that :func:`benchmark_overlap` calls contaminated; keep all other rows as they are."""
     keys = docs.select(F.md5(text_col).alias("_digest"), text_col)
     bad = benchmark_overlap(keys, benchmark, text_col).where("contaminated").select("_digest").distinct().checkpoint()
-    return docs.join(bad, F.md5(docs[text_col]) == F.col("_digest"), "left_anti")
+    return docs.join(bad, F.md5(docs[text_col]) == bad["_digest"], "left_anti")

@@ -1,9 +1,9 @@
-"""Near-duplicate documents: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join over banded MinHash signatures.
 
 A text's features are its runs of five words (all its words if it has fewer).
-Each tree of the forest orders texts by a sequence of MinHash values. Texts
-that share a long enough prefix in some tree are candidates; the prefix is
-shortened until pairs at the similarity threshold are found with the target
+Each tree gives a text a label made of a few MinHash values, and texts that
+share a label in some tree are candidates. A label has as many values as
+possible while pairs at the similarity threshold are still found with the target
 recall. Every candidate pair is then verified on the complete feature sets.
 
 Equal texts are one text from the start, so a group of copies of any size costs

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relfeat.llm.columns import carried
 from relfeat.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +23,7 @@ WHITE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
 # What is left over (small letters in most languages) is a class of its own.
 CHARACTER_CLASSES = {"white": WHITE, "symbol": SYMBOLS, "upper": r"\p{Lu}", "digit": r"\p{N}",
                      "sentence": r"[.,;:!?'\"()\-]"}
@@ -155,7 +157,7 @@ def _from_own_language(shares: str, means: str) -> Column:
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Measure every text and decide whether to keep it.
 
-    Replaces the text by ``n_words``, ``word_chars``, ``n_symbols``,
+    Replaces the text, and columns of the same names, by ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too short, or mostly
     repeated runs of words), ``class_distance``, ``word_distance`` and
     ``kept``. Distances are to the nearest reference of a known language,
@@ -167,9 +169,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     gains weight with each document. Null and empty texts have no words and fail.
     """
     checkpoint_root(docs.sparkSession)
-    own = [F.col(c) for c in docs.columns if c != text_col]
-    measured = docs.select(*own, _features(F.coalesce(F.col(text_col), F.lit(""))).alias("_m")).select(
-        *own, "_m.n_words", (F.col("_m.n_chars") - F.col("_m.classes")[0]).cast("bigint").alias("word_chars"),
+    own, back = carried(docs, (text_col, *RESULTS))
+    featured = docs.select(*own, F.col(lang_col).alias("_language"), _features(F.coalesce(F.col(text_col), F.lit(""))).alias("_m"))
+    measured = featured.select(
+        *featured.columns[:-1], "_m.n_words", (F.col("_m.n_chars") - F.col("_m.classes")[0]).cast("bigint").alias("word_chars"),
         F.col("_m.classes")[1].cast("bigint").alias("n_symbols"), "_m.n_dup_lines", "_m.n_repeat_words",
         F.col("_m.n_chars").alias("_chars"), F.col("_m.classes").alias("_classes"), F.col("_m.common").alias("_common"))
     measured = measured.withColumns({
@@ -177,23 +180,23 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         "base_failed": (F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
     }).drop("_chars", "_classes", "_common").checkpoint()
-    means = _language_means(measured, lang_col).checkpoint()
+    means = _language_means(measured, "_language").checkpoint()
     references = _known_references(means)
     distances = {"class_distance": _nearest("_class_shares", [r[0] for r in references]),
                  "word_distance": _nearest("_word_shares", [r[1] for r in references])}
     others = means.where(~F.col("_lang").isin(*KNOWN_PROSE)).checkpoint()
     if not others.isEmpty():
         # Null for known languages and for none, which least() passes over.
-        measured = measured.join(others, F.col(lang_col) == F.col("_lang"), "left")
+        measured = measured.join(others, F.col("_language") == F.col("_lang"), "left")
         distances = {"class_distance": F.least(distances["class_distance"], _from_own_language("_class_shares", "_class_means")),
                      "word_distance": F.least(distances["word_distance"], _from_own_language("_word_shares", "_word_means"))}
-    judged = measured.withColumns(distances).drop("_lang", "_n", "_class_means", "_word_means")
+    judged = measured.withColumns(distances)
 
     def far(distance: str, most: tuple[float, float]) -> Column:
         return F.col(distance) > most[0] + most[1] / F.sqrt(F.greatest("n_words", F.lit(1)))
 
-    strange = far("class_distance", CHARACTER_DISTANCE) | (F.col(lang_col).isNotNull() & far("word_distance", WORD_DISTANCE))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_class_shares", "_word_shares")
+    strange = far("class_distance", CHARACTER_DISTANCE) | (F.col("_language").isNotNull() & far("word_distance", WORD_DISTANCE))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~strange).select(*back, *RESULTS)
 
 
 def keep_sound(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -201,5 +204,5 @@ def keep_sound(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     keyed = docs.select(F.md5(text_col).alias("_digest"), lang_col, text_col)
     rejected = judge_quality(keyed, text_col, lang_col).where("not kept").select(
         "_digest", F.col(lang_col).alias("_lang")).distinct().checkpoint()
-    same = (F.md5(docs[text_col]) == F.col("_digest")) & docs[lang_col].eqNullSafe(F.col("_lang"))
+    same = (F.md5(docs[text_col]) == rejected["_digest"]) & docs[lang_col].eqNullSafe(rejected["_lang"])
     return docs.where(F.col(text_col).isNotNull()).join(rejected, same, "left_anti")
