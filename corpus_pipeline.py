@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until each source meets its target, in training order."""
-    return mixing.in_training_order(mixing.with_training_times(docs)).select(*docs.columns)
+    return mixing.mixed(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
