@@ -381,6 +381,19 @@ STATUS_MIGRATION_SQL = (
     " ON a.SK_ID_BUREAU = b.SK_ID_BUREAU AND b.MONTHS_BALANCE = a.MONTHS_BALANCE + 1"
     " WHERE a.STATUS IS NOT NULL AND b.STATUS IS NOT NULL GROUP BY 1, 2")
 
+# Compares all pairs, so it is for small tables only.
+NEIGHBOUR_DEFAULT_RATES_SQL = (
+    "WITH t AS (SELECT SK_ID_CURR, TARGET, EXT_SCORE_1 AS x, EXT_SCORE_2 AS y, EXT_SCORE_3 AS z FROM application_train),"
+    " a AS (SELECT SK_ID_CURR, x, y, z, true AS known FROM t UNION ALL"
+    " SELECT SK_ID_CURR, EXT_SCORE_1, EXT_SCORE_2, EXT_SCORE_3, false FROM application_test),"
+    " p AS (SELECT a.SK_ID_CURR, known, TARGET, sqrt(coalesce((a.x - t.x) ** 2, 0) + coalesce((a.y - t.y) ** 2, 0)"
+    " + coalesce((a.z - t.z) ** 2, 0)) AS d FROM a JOIN t ON (a.x IS NULL) = (t.x IS NULL) AND (a.y IS NULL) = (t.y IS NULL)"
+    " AND (a.z IS NULL) = (t.z IS NULL) AND NOT (known AND a.SK_ID_CURR = t.SK_ID_CURR)),"
+    " r AS (SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR, known ORDER BY d) AS i FROM p),"
+    " f AS (SELECT *, max(d) FILTER (WHERE i <= 100) OVER (PARTITION BY SK_ID_CURR, known) AS far FROM r),"
+    " n AS (SELECT SK_ID_CURR, known, count(*) AS neighbours, avg(TARGET) AS default_rate FROM f WHERE d <= far + 1e-9 GROUP BY 1, 2)"
+    " SELECT SK_ID_CURR, coalesce(neighbours, 0) AS neighbours, default_rate FROM a LEFT JOIN n USING (SK_ID_CURR, known)")
+
 APPEND_COLUMNS_SQL = (
     "SELECT *, DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT AS DAYS_LATE, AMT_INSTALMENT - AMT_PAYMENT AS AMT_UNPAID"
     " FROM installments_payments")

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from relfeat.plans import categories, histories, jobs
+from relfeat.plans import categories, histories, jobs, neighbours
 from relfeat.plans import reference_sql as R
 from tests.sql_compare import compare, duck
 
@@ -54,6 +54,7 @@ CASES = {
     "bureau_balance_latest": (categories.latest_monthly_statuses, R.BUREAU_BALANCE_LATEST_SQL),
     "instalment_settlement": (histories.instalment_settlement, R.INSTALMENT_SETTLEMENT_SQL),
     "history_trends": (histories.history_trends, R.HISTORY_TRENDS_SQL),
+    "neighbour_default_rates": (neighbours.neighbour_default_rates, R.NEIGHBOUR_DEFAULT_RATES_SQL),
     "status_migration": (histories.status_migration, R.STATUS_MIGRATION_SQL),
 }
 ORDERED = {"label_distribution", "head_rows"}
