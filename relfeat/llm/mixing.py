@@ -101,10 +101,26 @@ def with_training_times(docs: DataFrame, schedule: Callable[[DataFrame], DataFra
     return _timed(docs, own, schedule, id_col, source_col, text_col).select(*back, *RESULTS)
 
 
-def in_training_order(timed: DataFrame) -> DataFrame:
-    """One row for each copy with its ``time``, sorted by it across partitions."""
+def in_training_order(timed: DataFrame, *ties: str) -> DataFrame:
+    """One row for each copy with its ``time``, sorted by it and then by the columns ``ties`` across partitions."""
     copies = timed.withColumn("time", F.explode("times")).drop("times")
-    return copies.repartitionByRange("time").sortWithinPartitions("time")
+    return copies.repartitionByRange("time", *ties).sortWithinPartitions("time", *ties)
+
+
+def with_training_places(timed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Add ``places``: where the copies of each row stand among all copies in training order (0, 1, ...).
+
+    Copies with equal times stand in order of ``id_col`` and size. A small table of
+    the copies in each sorted partition gives where it begins.
+    """
+    own, back = carried(timed, ["places"])
+    rows = timed.select(*own, F.monotonically_increasing_id().alias("_row"), "times", F.col(id_col).alias("_id"), "size").checkpoint()
+    copies = in_training_order(rows.select("_row", "times", "_id", "size"), "_id", "size").select(
+        "_row", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint()
+    parts = copies.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    starts = parts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_start"))
+    places = copies.join(starts, "_part").groupBy("_row").agg(F.sort_array(F.collect_list(F.col("_start") + F.col("_at"))).alias("places"))
+    return rows.join(places, "_row", "left").select(*back, F.coalesce("places", F.array().cast("array<bigint>")).alias("places"))
 
 
 def mixed(docs: DataFrame, schedule: Callable[[DataFrame], DataFrame] = repeating_schedule, id_col: str = "doc_id",

@@ -70,10 +70,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mixture takes of each document, repetitions included."""
+    """How many words the training mixture takes of each document, repetitions included, and where its copies stand in it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixing.with_training_times(docs).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times")
+    timed = mixing.with_training_times(docs).select("doc_id", "size", "source_size", "target", "times")
+    return mixing.with_training_places(timed).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"), "times", "places")
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "example key") -> DataFrame:
