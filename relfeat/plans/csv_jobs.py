@@ -2,7 +2,8 @@
 
 These are the project's development loads: each table is cut to the leading
 fraction of its lines, optionally compacted, and fed to the same pipelines as
-the Parquet tables.
+the Parquet tables. With ``in_parts`` each table's folder is one file stored in
+parts, of which only the first has the header.
 """
 
 from __future__ import annotations
@@ -45,13 +46,13 @@ def csv_path(csv_dir: str, table: str) -> str:
 
 def load_csv_table(spark: SparkSession, csv_dir: str, table: str,
                    fraction: float | None = None, compact: bool = False,
-                   keep_order: bool = False) -> DataFrame:
+                   keep_order: bool = False, in_parts: bool = False) -> DataFrame:
     """One table of the export: leading fraction, inferred types, optional narrowing.
 
     Narrow types are chosen from the loaded rows only.
     """
     df = S.read_csv(spark, csv_path(csv_dir, table), CSV_ENCODINGS.get(table, "UTF-8"),
-                    fraction=fraction, keep_order=keep_order)
+                    fraction=fraction, keep_order=keep_order, in_parts=in_parts)
     if compact:
         order = [c for c in S.ORDER_COLS if c in df.columns]
         chosen = N.choose_types(df.drop(*order))
@@ -61,12 +62,12 @@ def load_csv_table(spark: SparkSession, csv_dir: str, table: str,
 
 
 def compact_load(spark: SparkSession, csv_dir: str, table: str, fraction: float | None = 0.001,
-                 report_dir: str | None = None) -> tuple[DataFrame, tuple[int, int]]:
+                 report_dir: str | None = None, in_parts: bool = False) -> tuple[DataFrame, tuple[int, int]]:
     """The standard development load: leading fraction, narrowed; with its shape.
 
     Each load writes its shape to ``report_dir`` (table_name, rows, columns).
     """
-    df = load_csv_table(spark, csv_dir, table, fraction, compact=True)
+    df = load_csv_table(spark, csv_dir, table, fraction, compact=True, in_parts=in_parts)
     shape = (df.count(), len(df.columns))
     spark.createDataFrame([(table, *shape)], "table_name string, rows bigint, columns int") \
         .write.parquet(report_dir or new_shared_dir(spark, "load_report"))
@@ -74,32 +75,32 @@ def compact_load(spark: SparkSession, csv_dir: str, table: str, fraction: float
 
 
 def dataset_shapes(spark: SparkSession, csv_dir: str, fraction: float = 0.01,
-                   tables: Sequence[str] = EXPLORATION_TABLES) -> DataFrame:
+                   tables: Sequence[str] = EXPLORATION_TABLES, in_parts: bool = False) -> DataFrame:
     """(table_name, rows, columns): the exploration load, each table cut to its prefix.
 
     The column description table is read whole, as Latin-1.
     """
     loaded = {t: load_csv_table(spark, csv_dir, t,
-                                fraction=None if t == K.COLUMN_DESCRIPTIONS else fraction)
+                                fraction=None if t == K.COLUMN_DESCRIPTIONS else fraction, in_parts=in_parts)
               for t in tables}
     return shapes(loaded)
 
 
-def development_feature_matrix(spark: SparkSession, csv_dir: str, fraction: float = 0.001
-                               ) -> DataFrame:
+def development_feature_matrix(spark: SparkSession, csv_dir: str, fraction: float = 0.001,
+                               in_parts: bool = False) -> DataFrame:
     """The development run: prefixes of every input, compacted, then the feature matrix."""
     tables: dict[str, DataFrame] = {}
     for t in K.HISTORY_TABLES:
-        tables[t] = load_csv_table(spark, csv_dir, t, fraction, compact=True)
+        tables[t] = load_csv_table(spark, csv_dir, t, fraction, compact=True, in_parts=in_parts)
     apps = load_csv_table(spark, csv_dir, K.APPLICATION_TRAIN, fraction, compact=True,
-                          keep_order=True)
+                          keep_order=True, in_parts=in_parts)
     tables[K.APPLICATION_TRAIN] = apps
     matrix, _, _ = K.feature_matrix(tables, order_by=S.ORDER_COLS)
     return matrix
 
 
 def ingest_table(spark: SparkSession, path: str, table: str, out_dir: str,
-                 quarantine_dir: str, report_dir: str, encoding: str = "UTF-8") -> dict[str, int]:
+                 quarantine_dir: str, report_dir: str, encoding: str = "UTF-8", in_parts: bool = False) -> dict[str, int]:
     """Ingest CSV files of ``table`` with its declared schema.
 
     Valid rows are written as Parquet to ``out_dir``, invalid lines with file
@@ -107,7 +108,7 @@ def ingest_table(spark: SparkSession, path: str, table: str, out_dir: str,
     ``report_dir`` (one row: table_name, valid, quarantined). None of these
     folders may exist. Returns the counts.
     """
-    valid, invalid = S.ingest_csv(spark, path, struct_of(table), encoding)
+    valid, invalid = S.ingest_csv(spark, path, struct_of(table), encoding, in_parts=in_parts)
     valid.write.parquet(out_dir)
     invalid.write.parquet(quarantine_dir)
     counts = {"valid": spark.read.parquet(out_dir).count(),

@@ -16,6 +16,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,25 +95,43 @@ def files_by_header(spark: SparkSession, path: str | Sequence[str], encoding: st
     return [(header_columns(spark, path, encoding), None)]
 
 
+def first_part(spark: SparkSession, path: str, encoding: str = "UTF-8") -> tuple[str, list[str]]:
+    """(file name, column names) of the part with the header, the first by name, of a file stored in parts."""
+    lines = spark.read.option("lineSep", "\n").option("encoding", spark_encoding(encoding)).text(path)
+    name = unquote(min(lines.inputFiles()).rsplit("/", 1)[-1])
+    line = (lines.where((F.col("_metadata.file_name") == name) & (F.col("_metadata.file_block_start") == 0))
+            .select(F.regexp_replace("value", "\r$", "").alias("line"), F.monotonically_increasing_id().alias(SEQ))
+            .where(F.length("line") > 0).agg(F.min_by("line", SEQ)).first()[0])
+    return name, next(csv.reader([line.removeprefix("\ufeff")]))
+
+
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8",
-                  columns: Sequence[str] | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None, in_parts: bool = False) -> DataFrame:
     """Every field as text, with file-order columns ``_file``, ``_block``, ``_seq``.
 
     Each file's columns are matched by its own header; the first file's header
     gives their order, and a file with other names is an error. Given ``columns`` name the
     fields of every file by position instead. ``_seq`` is taken at the scan, so it increases row by row inside each
     input split; with ``_file`` and ``_block`` it orders rows as in the files.
+
+    With ``in_parts`` the folder ``path`` is one file cut between lines: its
+    parts follow each other by name, and only the first begins with the header.
     """
-    headers = [(list(columns), None)] if columns is not None else files_by_header(spark, path, encoding)
-    first, parts = headers[0][0], []
-    for names, files in headers:
-        if sorted(names) != sorted(first):
-            raise ValueError(f"{files[0]} has the columns {names}, not {first}")
+    if in_parts:
+        begin, first = first_part(spark, path, encoding)
+        begins = F.col("_metadata.file_name") == begin
+        scans = [(list(columns or first), begins, "true"), (list(columns or first), ~begins, "false")]
+    else:
+        headers = [(list(columns), None)] if columns is not None else files_by_header(spark, path, encoding)
+        for names, files in headers:
+            if sorted(names) != sorted(headers[0][0]):
+                raise ValueError(f"{files[0]} has the columns {names}, not {headers[0][0]}")
+        scans = [(names, F.lit(True) if files is None else F.col("_metadata.file_path").isin(files), "true") for names, files in headers]
+    first, parts = scans[0][0], []
+    for names, chosen, header in scans:
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.options(**CSV_OPTIONS).option("encoding", spark_encoding(encoding))
-              .option("enforceSchema", "true").schema(schema).csv(path))
-        if files is not None:
-            df = df.where(F.col("_metadata.file_path").isin(files))
+        df = (spark.read.options(**CSV_OPTIONS).option("header", header).option("encoding", spark_encoding(encoding))
+              .option("enforceSchema", "true").schema(schema).csv(path).where(chosen))
         parts.append(df.select(*[col(n) for n in first], F.col("_metadata.file_path").alias(FILE),
                                F.col("_metadata.file_block_start").alias(BLOCK),
                                F.monotonically_increasing_id().alias(SEQ)))
@@ -217,8 +236,8 @@ def typed_value(c: Column, data_type: str) -> Column:
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
              fraction: float | None = None, tokens: Sequence[str] = NULL_TOKENS,
-             keep_order: bool = False, schema: T.StructType | str | None = None) -> DataFrame:
-    """A headed CSV file (or folder of them) as a typed table.
+             keep_order: bool = False, schema: T.StructType | str | None = None, in_parts: bool = False) -> DataFrame:
+    """A headed CSV file (or folder of them, or of its parts: ``in_parts``) as a typed table.
 
     With ``fraction`` only the first ``int(lines * fraction)`` data rows are
     kept, ``lines`` being the physical line count of the files, header
@@ -228,7 +247,7 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     columns) replaces inference. The result is not ordered; with
     ``keep_order`` the file-order columns stay on it.
     """
-    raw = read_csv_text(spark, path, encoding)
+    raw = read_csv_text(spark, path, encoding, in_parts=in_parts)
     names = [c for c in raw.columns if c not in ORDER_COLS]
     if fraction is not None:
         raw = materialize(leading_rows(raw, int(total_lines(spark, path) * fraction)))
@@ -248,25 +267,28 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
 
 
 def ingest_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
-               encoding: str = "UTF-8", tokens: Sequence[str] = NULL_TOKENS
+               encoding: str = "UTF-8", tokens: Sequence[str] = NULL_TOKENS, in_parts: bool = False
                ) -> tuple[DataFrame, DataFrame]:
     """(valid rows typed by ``schema``, invalid lines) of headed CSV files.
 
     Columns are matched by the header's names, so their order in a file is
-    free; a header with other names than the schema's is an error.
+    free; a header with other names than the schema's is an error. With
+    ``in_parts`` the folder ``path`` is one file stored in parts (see
+    ``read_csv_text``), and its lines are numbered across them.
     """
     parts = []
-    for names, files in files_by_header(spark, path if isinstance(path, str) else list(path), encoding):
+    source = path if isinstance(path, str) else list(path)
+    for names, files in [(first_part(spark, source, encoding)[1], None)] if in_parts else files_by_header(spark, source, encoding):
         if sorted(names) != sorted(schema.names):
             raise ValueError(f"{files[0] if files else path} has the columns {names}, not {schema.names}")
-        parts.append(_ingest(spark, path, files, T.StructType([schema[n] for n in names]), encoding, tokens))
+        parts.append(_ingest(spark, path, files, T.StructType([schema[n] for n in names]), encoding, tokens, in_parts))
     valid, invalid = zip(*parts, strict=True)
     return (reduce(DataFrame.union, [v.select(*[col(n) for n in schema.names]) for v in valid]),
             reduce(DataFrame.union, invalid))
 
 
 def _ingest(spark: SparkSession, path: str | Sequence[str], files: list[str] | None, schema: T.StructType,
-            encoding: str, tokens: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+            encoding: str, tokens: Sequence[str], in_parts: bool) -> tuple[DataFrame, DataFrame]:
     """Valid rows and invalid lines of the ``files`` (None: all) below ``path``, whose columns stand in the schema's order.
 
     Files are read as text lines, so every line keeps its file and 1-based
@@ -297,10 +319,12 @@ def _ingest(spark: SparkSession, path: str | Sequence[str], files: list[str] | N
         row.append(value.alias(f.name))
     checked = store(parsed.select(FILE, BLOCK, SEQ, F.when(F.length("_line") > 0, ok).alias("_ok"),
                                   F.when(~ok, F.col("_line")).alias("_line"), F.struct(*row).alias("_row")))
-    headers = store(checked.where(F.col(BLOCK) == 0).groupBy(FILE).agg(F.min(SEQ).alias("_header")))
+    headers = checked.where(F.col(BLOCK) == 0).groupBy(FILE).agg(F.min(SEQ).alias("_header"))
+    headers = store(headers.orderBy(FILE).limit(1) if in_parts else headers)
     body = checked.join(headers.select("_header"), F.col(SEQ) == F.col("_header"), "left_anti")
     invalid = positions_in_scan(body.where("not _ok").select(FILE, BLOCK, SEQ, "_line"), checked, [FILE, BLOCK], SEQ,
-                                name=POSITION, group_cols=[FILE])
+                                name=POSITION, group_cols=[] if in_parts else [FILE])
+    file_path = F.regexp_replace(FILE, "/[^/]*$", "") if in_parts else F.col(FILE)
     return (body.where("_ok").select("_row.*"),
-            invalid.select(F.col(FILE).alias("file_path"), (F.col(POSITION) + 1).alias("line_number"),
+            invalid.select(file_path.alias("file_path"), (F.col(POSITION) + 1).alias("line_number"),
                            F.col("_line").alias("line")))
