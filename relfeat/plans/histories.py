@@ -14,6 +14,8 @@ MONTH = "MONTHS_BALANCE"
 PAYMENT = ("DAYS_ENTRY_PAYMENT", "AMT_PAYMENT")
 # Amounts are rounded to cents, so an instalment is settled if less than half a cent is open.
 OPEN_AT_MOST = 0.005
+# Payments that one task settles, which bounds its memory.
+PAYMENTS_AT_ONCE = 1 << 18
 
 
 def settled_instalments(payments: DataFrame) -> DataFrame:
@@ -25,14 +27,16 @@ def settled_instalments(payments: DataFrame) -> DataFrame:
     """
     instalment = [c for c in payments.columns if c not in PAYMENT]
     day, amount = PAYMENT
-    # All further steps group by the instalment, so rows move once.
-    daily = (payments.repartition(*instalment).distinct().groupBy(*instalment, day)
-             .agg(F.sum(amount).alias("_amount")))
-    until = Window.partitionBy(*instalment).orderBy(F.col(day).asc_nulls_last())
+    parts = payments.count() // PAYMENTS_AT_ONCE + 1
+    # All further steps group by this hash as well, so rows move once.
+    keys = ["_instalment", *instalment]
+    rows = payments.withColumn("_instalment", F.xxhash64(*instalment)).repartition(parts, "_instalment")
+    daily = rows.distinct().groupBy(*keys, day).agg(F.sum(amount).alias("_amount"))
+    until = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_last())
     covered = F.expr(f"_amount is not null and _until >= AMT_INSTALMENT - {OPEN_AT_MOST}D")
-    return (daily.withColumn("_until", F.sum("_amount").over(until)).groupBy(*instalment)
+    return (daily.withColumn("_until", F.sum("_amount").over(until)).groupBy(*keys)
             .agg(F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("paid"),
-                 (F.min(F.when(covered, F.col(day))) - F.col("DAYS_INSTALMENT")).alias("days_late")))
+                 (F.min(F.when(covered, F.col(day))) - F.col("DAYS_INSTALMENT")).alias("days_late")).drop("_instalment"))
 
 
 def instalment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
