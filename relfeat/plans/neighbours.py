@@ -63,7 +63,7 @@ def _visits(places: DataFrame, boxes: pd.DataFrame) -> DataFrame:
 
     With a column ``reach``, these are all within that distance. Without it, it
     is the nearest cell with enough applications to bound the distance
-    (``bounded``), or every comparable cell if none has enough.
+    (``bounded``), or every comparable cell if none has enough, without a limit.
     """
     shared = places.sparkSession.sparkContext.broadcast({gaps: cells for gaps, cells in boxes.groupby("gaps")})
 
@@ -87,24 +87,30 @@ def _visits(places: DataFrame, boxes: pd.DataFrame) -> DataFrame:
                     else:
                         asked = np.ones(away.shape, bool)
                     row, cell = np.nonzero(asked)
-                    yield some[PLACE].iloc[row].assign(cell=near["cell"].to_numpy()[cell], bounded=bool(full.any()))
+                    reach = some["reach"].to_numpy()[row] if "reach" in some else np.inf
+                    yield some[PLACE].iloc[row].assign(reach=reach, cell=near["cell"].to_numpy()[cell], bounded=bool(full.any()))
 
-    return places.mapInPandas(route, f"{PLACE_TYPES}, cell int, bounded boolean")
+    return places.mapInPandas(route, f"{PLACE_TYPES}, reach double, cell int, bounded boolean")
 
 
 def nearest_in_cell(asking: pa.Table, points: pa.Table) -> pa.Table:
-    """For each asking place the points of a cell that may be among its neighbours, as (distance, n, bad)."""
+    """For each asking place the points of a cell that may be among its neighbours, as (distance, n, bad).
+
+    No neighbour is farther away than the place's ``reach``.
+    """
     gaps = points["gaps"].to_numpy()
     parts = [asking.slice(0, 0).select(PLACE).append_column("near", pa.array([], NEAR))]
     for gap in np.unique(asking["gaps"].to_numpy()):
         some = asking.filter(pa.array(asking["gaps"].to_numpy() == gap))
         near = points.filter(pa.array(gaps == gap))
         at, to = (np.stack([t[a].to_numpy() for a in AXES], axis=1) for t in (some, near))
+        reach = some["reach"].to_numpy()
         n, bad, last = near["n"].to_numpy(), near["bad"].to_numpy(), min(NEIGHBOURS, len(near) - 1)
         at_once = max(1, DISTANCES_AT_ONCE // len(near))
         for first in range(0, len(at), at_once):
             away = np.sqrt(sum((at[first:first + at_once, i, None] - to[None, :, i]) ** 2 for i in range(len(AXES))))
-            kept = away <= np.partition(away, last, axis=1)[:, last, None] + TOLERANCE
+            farthest = np.minimum(np.partition(away, last, axis=1)[:, last], reach[first:first + at_once])
+            kept = away <= farthest[:, None] + TOLERANCE
             _, point = np.nonzero(kept)
             found = pa.StructArray.from_arrays([pa.array(v) for v in (away[kept], n[point], bad[point])], fields=list(NEAR.value_type))
             ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
@@ -117,7 +123,7 @@ def _answers(visits: DataFrame, points: DataFrame) -> DataFrame:
     parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("parts"))
     asking = visits.join(parts, "cell").withColumn("part", F.expr("cast(pmod(xxhash64(x, y, z), parts) as int)"))
     copies = points.join(parts, "cell").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    return (asking.select(*PLACE, "cell", "part").groupBy("cell", "part")
+    return (asking.select(*PLACE, "reach", "cell", "part").groupBy("cell", "part")
             .cogroup(copies.select(*PLACE, "n", "bad", "cell", "part").groupBy("cell", "part"))
             .applyInArrow(nearest_in_cell, f"{PLACE_TYPES}, near array<struct<d: double, n: bigint, bad: bigint>>"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from relfeat.plans import neighbours
@@ -58,3 +59,12 @@ def test_without_training_applications(spark):
     none = spark.createDataFrame([], SCHEMA)
     got = neighbours.neighbour_rates(none, spark.createDataFrame([(1, 0, 0.5, None, 0.5)], SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(1, 0, None)]
+
+
+def test_cells_leave_out_points_beyond_reach():
+    """Only points that can still be neighbours are sent on, however many a cell holds."""
+    place = {"gaps": [0], "y": [0.0], "z": [0.0]}
+    points = pa.table({"x": [i / 100 for i in range(100)], "n": [1] * 100, "bad": [0] * 100, **{k: v * 100 for k, v in place.items()}})
+    for reach, count in ((0.105, 11), (math.inf, 100)):
+        got = neighbours.nearest_in_cell(pa.table({"x": [0.0], "reach": [reach], **place}), points)
+        assert sorted(p["d"] for p in got["near"].to_pylist()[0]) == pytest.approx([i / 100 for i in range(count)])
