@@ -1,13 +1,12 @@
 """Rollups kept current while child rows arrive as a stream.
 
-Each micro-batch is summed up on its own, in long form: per key, one row per
-numeric column (sum and count of its values), one per category value (its
-rows), one for the counted column and one for all rows. Only these partial
-sums are written, so a batch costs what its own rows cost, however many keys
-came before. ``read_rollup`` adds the partial sums and turns them into the wide
-rollup (means, shares, count) with the same names and NULL rules as the batch
-rollup. Progress is kept in the stream's checkpoint, and a replayed batch counts
-once.
+Each micro-batch is summed up on its own: per key, one row with the sum and count
+of every numeric column, the counted column and all rows, and one row per category
+value with its number of rows. Only these partial sums are written, so a batch
+costs what its own rows cost, however many keys came before. ``read_rollup`` adds
+the partial sums and turns them into the wide rollup (means, shares, count) with
+the same names and NULL rules as the batch rollup. Progress is kept in the stream's
+checkpoint, and a replayed batch counts once.
 
 Category values are read from the partial sums, so a value first seen late
 adds its share column for every key (0 where the key has no such rows).
@@ -28,9 +27,6 @@ from relfeat.operators.encode import one_hot_exprs, order_values
 from relfeat.plans import credit as K
 from relfeat.streaming.batches import read_batches, write_batch
 
-NUM, CAT, COUNT, ROWS = "num", "cat", "count", "rows"
-PARTIAL_COLUMNS = "kind string, column string, value string, total double, n bigint"
-
 
 @dataclass(frozen=True)
 class RollupSpec:
@@ -76,68 +72,60 @@ def _numeric(spec: RollupSpec, schema: T.StructType, cats) -> list[T.StructField
 
 
 def partial_sums(rows: DataFrame, spec: RollupSpec) -> DataFrame:
-    """What a rollup needs to know about some of its rows: (key, kind, column, value, total, n)."""
+    """What a rollup needs to know about some of its rows.
+
+    ``column`` and ``value`` name a category value and ``n`` its rows. Where ``column`` is NULL, ``n`` counts all
+    rows of the key, ``counted`` those of the counted column, and ``total{i}`` and ``n{i}`` sum up the i-th numeric column.
+    """
     cats = _categories(spec, rows.schema)
     nums = _numeric(spec, rows.schema, cats)
-    parts: list[Column] = []
-    for f in nums:
-        v = missing_as_null(f.name, f.dataType).cast("double")
-        parts.append(F.struct(F.lit(NUM).alias("kind"), F.lit(f.name).alias("column"),
-                              F.lit(None).cast("string").alias("value"), v.alias("total"),
-                              v.isNotNull().cast("bigint").alias("n")))
-    for c in cats:
-        parts.append(F.struct(F.lit(CAT).alias("kind"), F.lit(c).alias("column"),
-                              col(c).cast("string").alias("value"),
-                              F.lit(1.0).alias("total"), F.lit(1).cast("bigint").alias("n")))
-    if spec.count is not None:
-        counted = spec.count[1]
-        parts.append(F.struct(F.lit(COUNT).alias("kind"), F.lit(counted).alias("column"),
-                              F.lit(None).cast("string").alias("value"), F.lit(0.0).alias("total"),
-                              col(counted).isNotNull().cast("bigint").alias("n")))
-    parts.append(F.struct(F.lit(ROWS).alias("kind"), F.lit("").alias("column"),
-                          F.lit(None).cast("string").alias("value"), F.lit(0.0).alias("total"),
-                          F.lit(1).cast("bigint").alias("n")))
+    counted = F.lit(None) if spec.count is None else col(spec.count[1])
+    whole = F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value"))
+    values = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("value")) for c in cats]
     exploded = (rows.where(col(spec.key).isNotNull())
-                .select(col(spec.key).alias("key"), F.explode(F.array(*parts)).alias("s"))
-                .select("key", "s.*"))
-    return (exploded.groupBy("key", "kind", "column", "value")
-            .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
+                .select(col(spec.key).alias("key"), counted.isNotNull().alias("counted"),
+                        *[missing_as_null(f.name, f.dataType).cast("double").alias(f"v{i}") for i, f in enumerate(nums)],
+                        F.inline(F.array(whole, *values)))
+                .where(F.col("column").isNull() | F.col("value").isNotNull()))
+    once = [F.when(F.col("column").isNull(), F.col(f"v{i}")) for i in range(len(nums))]
+    return (exploded.groupBy("key", "column", "value")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("column").isNull() & F.col("counted")).alias("counted"),
+                 *[F.sum(v).alias(f"total{i}") for i, v in enumerate(once)],
+                 *[F.count(v).alias(f"n{i}") for i, v in enumerate(once)]))
 
 
 def read_rollup(spark: SparkSession, result_dir: str, spec: RollupSpec, schema: T.StructType) -> DataFrame:
     """The rollup of every row the stream has processed so far; ``schema`` is that of the rows.
 
-    Only the vocabulary of the category columns reaches the driver.
+    Only the vocabulary of the category columns reaches the driver. Category counts are dealt out by key once and
+    then pivoted, so a row costs the same however many values there are.
     """
-    key_type = schema[spec.key].dataType
-    state = read_batches(spark, result_dir, f"key {key_type.simpleString()}, {PARTIAL_COLUMNS}")
     cats = _categories(spec, schema)
     nums = _numeric(spec, schema, cats)
-    vocab_rows = (state.where(F.col("kind") == CAT).where(F.col("value").isNotNull())
-                  .select("column", "value").distinct().collect())
+    state = read_batches(spark, result_dir, ", ".join(
+        [f"key {schema[spec.key].dataType.simpleString()}, column string, value string, n bigint, counted bigint",
+         *[f"total{i} double, n{i} bigint" for i in range(len(nums))]]))
     vocab: dict[str, list[str]] = {c: [] for c in cats}
-    for r in vocab_rows:
+    for r in state.where(F.col("column").isNotNull()).select("column", "value").distinct().collect() if cats else []:
         vocab[r["column"]].append(r["value"])
     specs = one_hot_exprs({c: order_values(vocab[c], spec.value_order.get(c, ())) for c in cats},
                           cats, spec.sep)
 
-    def pick(kind, column, value=None, what="n"):
-        cond = (F.col("kind") == kind) & (F.col("column") == column)
-        if value is not None:
-            cond = cond & (F.col("value") == value)
-        return F.sum(F.when(cond, F.col(what)))
-
-    rows = F.sum(F.when(F.col("kind") == ROWS, F.col("n")))
-    aggs = [(spec.prefix + f.name,
-             pick(NUM, f.name, what="total") / F.nullif(pick(NUM, f.name), F.lit(0)))
-            for f in nums]
-    aggs += [(spec.prefix + name, F.coalesce(pick(CAT, c, v), F.lit(0)) / rows)
-             for c, v, name in specs]
+    out = (state.where(F.col("column").isNull()).groupBy("key")
+           .agg(F.sum("n").alias("rows"), F.sum("counted").alias("counted"),
+                *[(F.sum(f"total{i}") / F.nullif(F.sum(f"n{i}"), F.lit(0))).alias(f"mean{i}") for i in range(len(nums))]))
+    if specs:
+        slots = spark.createDataFrame([(c, v, i) for i, (c, v, _) in enumerate(specs)], "column string, value string, slot int").coalesce(1)
+        counts = (state.join(F.broadcast(slots), ["column", "value"]).select("key", "slot", "n").repartition("key")
+                  .groupBy("key").pivot("slot", list(range(len(specs)))).agg(F.sum("n")))
+        out = out.join(counts, "key", "left")
+    columns = [F.col("key").alias(spec.key)]
+    columns += [F.col(f"mean{i}").alias(spec.prefix + f.name) for i, f in enumerate(nums)]
+    columns += [(F.coalesce(col(str(i)), F.lit(0)) / F.col("rows")).alias(spec.prefix + name)
+                for i, (_, _, name) in enumerate(specs)]
     if spec.count is not None:
-        aggs.append((spec.prefix + spec.count[0],
-                     F.coalesce(pick(COUNT, spec.count[1]), F.lit(0)).cast("double")))
-    return (state.groupBy(F.col("key").alias(spec.key))
-            .agg(*[e.cast("double").alias(n) for n, e in aggs]))
+        columns.append(F.col("counted").cast("double").alias(spec.prefix + spec.count[0]))
+    return out.select(*columns)
 
 
 def start_rollup_stream(spark: SparkSession, source_dir: str, schema: T.StructType,

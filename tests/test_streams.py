@@ -64,6 +64,20 @@ def test_bureau_balance_stream_with_late_value(spark, tmp_out):
     close_rows(out.select(*batch.columns).collect(), batch.collect())
 
 
+def test_partial_sums_grow_with_keys_and_values_only(spark, tmp_out):
+    """A key has one row for all numeric columns, and one for each category value it has."""
+    spec = R.RollupSpec("k", "avg_", categories={"c": "c"}, count=("rows_with_d", "d"))
+    rows = spark.createDataFrame([(1, 2.0, 10, "x", None), (1, 4.0, None, "x", 5), (1, None, 20, "Y", 6), (2, float("nan"), None, None, 7),
+                                  (None, 1.0, 1, "z", 1)], "k long, a double, b long, c string, d long")
+    sums = R.partial_sums(rows, spec)
+    assert sorted((r["key"], r["value"] or "", r["n"]) for r in sums.collect()) == [(1, "", 3), (1, "Y", 1), (1, "x", 2), (2, "", 1)]
+    for batch in (0, 1):
+        write_batch(sums, tmp_out, batch)
+    out = R.read_rollup(spark, tmp_out, spec, rows.schema)
+    assert out.columns == ["k", "avg_a", "avg_b", "avg_d", "avg_c_Y", "avg_c_x", "avg_rows_with_d"]
+    assert sorted(map(tuple, out.collect())) == [(1, 3.0, 15.0, 5.5, 1 / 3, 2 / 3, 4.0), (2, None, None, 7.0, 0.0, 0.0, 2.0)]
+
+
 def test_folder_ingest_stream_takes_each_file_once(spark, tmp_out):
     folder = os.path.join(tmp_out, "landing")
     os.makedirs(folder)
