@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from relfeat.functions.expressions import exprs
 from relfeat.operators.ordering import materialize
 from relfeat.plans import credit as K
-from relfeat.plans.model import FOLDS, fit, fit_full, labeled_folds, model_tables, modelling_frame
+from relfeat.plans.model import FOLDS, fit, fit_full, labeled_folds, model_tables, modelling_frame, stored_frame
 
 # Values are exchanged among about so many randomly chosen applications at a time.
 EXCHANGED_TOGETHER = 10_000
@@ -42,7 +42,7 @@ def linear_terms(model: PipelineModel, names: Iterable[str]) -> Terms:
     middle = imputer.surrogateDF.first().asDict()
     slope = np.array([of_input.get("v" + n[1:], 0.0) for n in names])
     filled = np.array([middle.get(n) or 0.0 for n in names])
-    return Terms(float(regression.intercept - weights @ scaler.mean.toArray()), slope,
+    return Terms(float(regression.intercept), slope,
                  slope * filled + np.array([of_input["m" + n[1:]] for n in names]))
 
 
@@ -108,7 +108,7 @@ def importances(frame: DataFrame, names: Mapping[str, str], seed: int = 11, fold
 def feature_importance(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """How much the default model's held-out predictions rely on each feature."""
     frame, names = modelling_frame(model_tables(spark, data_dir))
-    return importances(materialize(frame), names, seed)
+    return importances(stored_frame(frame, names), names, seed)
 
 
 def contributions(frame: DataFrame, names: Mapping[str, str], model: PipelineModel) -> DataFrame:
@@ -133,5 +133,5 @@ def contributions(frame: DataFrame, names: Mapping[str, str], model: PipelineMod
 def score_explanations(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """How much each feature raises or lowers the predicted default risk of every scoring application."""
     frame, names = modelling_frame(model_tables(spark, data_dir))
-    frame = materialize(frame)
+    frame = stored_frame(frame, names)
     return contributions(frame, names, fit_full(frame, names, seed))

@@ -1,16 +1,16 @@
 """Default-risk model on the feature matrix: out-of-fold scores, fitted model, submission.
 
 The feature matrix is built once for training and scoring applications
-together (scoring rows are coded with the training dictionary), assembled
-into vectors and materialised, so the many passes of gradient boosting read
-a checkpoint instead of re-running the rollups.
+together (scoring rows are coded with the training dictionary) and stored, so
+the many passes of fitting do not run the rollups again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relfeat.functions.expressions import exprs
 from relfeat.operators.joins import chain_left_joins
 from relfeat.operators.ordering import materialize
 from relfeat.operators.profile import union_all
@@ -28,6 +29,8 @@ FOLDS = 5
 # rollups with little signal, and the penalty keeps only the useful ones.
 REG_PARAM = 0.02
 ELASTIC_NET = 1.0
+# Medians are off by at most one in so many ranks.
+MEDIAN_ACCURACY = 1_000
 
 
 def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
@@ -62,27 +65,44 @@ def modelling_frame(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[st
     return filled, dict(zip(names, sources, strict=True))
 
 
-def _pipeline(names: Iterable[str], rows: DataFrame) -> Pipeline:
+def stored_frame(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The same modelling frame, read from a stored copy.
+
+    The copy is half as wide, since the missing indicators follow from the features.
+    """
+    stored = materialize(frame.select(K.CURR, "label", "is_train", *names))
+    return stored.selectExpr("*", *[f"CAST({n} IS NULL AS DOUBLE) AS m{n[1:]}" for n in names])
+
+
+def fit(names: Iterable[str], rows: DataFrame) -> PipelineModel:
     """Median imputation, missing indicators, standardisation, logistic regression.
 
     Medians are fitted on the training rows of each fit, so a held-out row's
     own values never shape its imputation. A feature without any value in
     ``rows`` has no median and is left to its missing indicator.
+
+    One pass over ``rows`` finds the medians, and one assembles the vectors.
+    These are kept on disk for the stages that learn from them.
     """
-    counts = rows.agg(*[F.count(n).alias(n) for n in names]).first()
-    given = [n for n in names if counts[n]]
+    names = list(names)
+    medians = rows.agg(*exprs([f"percentile_approx(nanvl({n}, CAST(NULL AS DOUBLE)), 0.5, {MEDIAN_ACCURACY}) AS {n}"
+                               for n in names])).first()
+    given = [n for n in names if medians[n] is not None]
     filled = ["v" + n[1:] for n in given]
     missing = ["m" + n[1:] for n in names]
-    return Pipeline(stages=[
-        Imputer(inputCols=given, outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=filled + missing, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        LogisticRegression(labelCol="label", featuresCol="features", regParam=REG_PARAM,
-                           elasticNetParam=ELASTIC_NET, maxIter=200)])
-
-
-def fit(names: Iterable[str], rows: DataFrame) -> PipelineModel:
-    return _pipeline(names, rows).fit(rows)
+    # The median of a single row is that row.
+    imputer = Imputer(inputCols=given, outputCols=filled, strategy="median").fit(
+        rows.sparkSession.range(1).select(*[F.lit(medians[n]).alias(n) for n in given]))
+    assembler = VectorAssembler(inputCols=filled + missing, outputCol="raw", handleInvalid="keep")
+    vectors = assembler.transform(imputer.transform(rows)).select("label", "raw").persist(StorageLevel.DISK_ONLY)
+    try:
+        # The regression centres features itself; centred here, no zero could be left out of the vectors.
+        scaler = StandardScaler(inputCol="raw", outputCol="features").fit(vectors)
+        regression = LogisticRegression(labelCol="label", featuresCol="features", regParam=REG_PARAM,
+                                        elasticNetParam=ELASTIC_NET, maxIter=200).fit(scaler.transform(vectors))
+    finally:
+        vectors.unpersist()
+    return PipelineModel([imputer, assembler, scaler, regression])
 
 
 def _probability(pred: DataFrame) -> DataFrame:
@@ -95,9 +115,9 @@ def fold_of(seed: int, folds: int = FOLDS):
 
 
 def labeled_folds(frame: DataFrame, seed: int, folds: int = FOLDS) -> DataFrame:
-    """The labeled rows with the number of the fold that holds each out."""
-    return materialize(frame.where(F.col("is_train") & F.col("label").isNotNull())
-                       .withColumn("_fold", fold_of(seed, folds)))
+    """The labeled rows of a stored frame with the number of the fold that holds each out."""
+    return (frame.where(F.col("is_train") & F.col("label").isNotNull())
+            .withColumn("_fold", fold_of(seed, folds)))
 
 
 def out_of_fold_scores(frame: DataFrame, names: Iterable[str], seed: int = 11,
@@ -147,7 +167,7 @@ def train_default_model(spark, data_dir: str, out_dir: str | None = None,
     from relfeat.session import new_shared_dir
     root = out_dir or new_shared_dir(spark, "default_model")
     frame, names = modelling_frame(model_tables(spark, data_dir))
-    frame = materialize(frame)
+    frame = stored_frame(frame, names)
     scores = materialize(out_of_fold_scores(frame, names, seed))
     auc = area_under_roc(scores)
     fit_full(frame, names, seed).write().save(f"{root}/model")
@@ -167,7 +187,7 @@ def score_submission(spark, data_dir: str, out_dir: str | None = None,
     from relfeat.session import new_shared_dir
     root = out_dir or new_shared_dir(spark, "default_submission")
     frame, names = modelling_frame(model_tables(spark, data_dir))
-    frame = materialize(frame)
+    frame = stored_frame(frame, names)
     model = fit_full(frame, names, seed)
     submission = materialize(score(model, frame))
     submission.write.option("header", "true").csv(f"{root}/submission")

@@ -83,3 +83,17 @@ def test_model_takes_a_feature_without_values(spark):
         F.lit(0.0).alias("m0"), F.lit(1.0).alias("m1"))
     scores = model.out_of_fold_scores(rows, ["f0", "f1"], folds=2)
     assert scores.where("probability between 0 and 1").count() == 200
+
+
+def test_fitting_reads_its_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("label"), (F.col("id") % 7 + F.col("id") % 2).cast("double").alias("f0"),
+                                   F.lit(0.0).alias("m0"))
+    model.fit(["f0"], rows.mapInArrow(counted, rows.schema))
+    assert read.value == 2 * 200
